@@ -127,7 +127,7 @@ def strict_date(text: Column | str) -> Column:
     """Text to DATE when it is exactly ``YYYY-MM-DD`` and a real day, else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(STRICT_DATE_PATTERN),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def run_timestamp(value: dt.datetime | None = None) -> Column:

@@ -73,8 +73,10 @@ def upsert_index_table(batch: DataFrame, path: str, encoder: Encoder | None = No
     # Buckets whose files all became blank must still be rewritten (emptied).
     emptied = touched.join(merged.select("filename_bucket").distinct(), "filename_bucket",
                            "left_anti")
+    emptied_buckets = [row["filename_bucket"] for row in emptied.collect()]
+    empty_schema = current.drop("filename_bucket").schema
     replace_partitions(merged, path, "filename_bucket")
-    for row in emptied.collect():
-        (current.limit(0).drop("filename_bucket").write.mode("overwrite")
-         .parquet(f"{path}/filename_bucket={row['filename_bucket']}"))
+    for bucket in emptied_buckets:
+        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
+         .parquet(f"{path}/filename_bucket={bucket}"))
     return read_index(spark, path)

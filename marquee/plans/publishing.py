@@ -186,3 +186,20 @@ def backfill_monthly(profiles: DataFrame, sessions: DataFrame, catalog: DataFram
     if failing:
         warnings.warn(f"months failing their declared checks were not written: {failing}")
     return failing, passing
+
+
+def churn_written_reconciliation(profiles: DataFrame, sessions: DataFrame, run_date: dt.date,
+                                 table_path: str, threshold_days: int = 30) -> DataFrame:
+    """Publish one churn date, re-read only that partition and compare row counts.
+
+    Returns one row (table_name, run_date, expected_rows, written_rows,
+    passed); the write itself raises when the counts differ.
+    """
+    spark = profiles.sparkSession
+    df = reports.churn_inactive(profiles, sessions, run_date, threshold_days)
+    summary = gated_publish(df, table_path, "run_date", run_date)
+    written = read_partition(spark, table_path, "run_date", run_date, df.schema).count()
+    return spark.createDataFrame(
+        [(table_path, run_date, summary.rows_written, written, summary.rows_written == written)],
+        "table_name string, run_date date, expected_rows bigint, written_rows bigint, "
+        "passed boolean")

@@ -99,7 +99,7 @@ WITH v AS (SELECT content_id, COUNT(DISTINCT session_id) AS view_count FROM view
              AND session_id IS NOT NULL AND content_id IS NOT NULL GROUP BY 1)
 SELECT v.content_id, c.title, c.genre, c.content_type, c.release_year, v.view_count,
   CAST(DENSE_RANK() OVER (ORDER BY v.view_count DESC) AS INTEGER) AS view_count_rank,
-  CAST(ROW_NUMBER() OVER (ORDER BY v.view_count DESC, v.content_id) AS INTEGER) AS row_num,
+  CAST(ROW_NUMBER() OVER (ORDER BY v.view_count DESC, v.content_id, c.title NULLS FIRST, c.genre NULLS FIRST, c.content_type NULLS FIRST, c.release_year NULLS FIRST) AS INTEGER) AS row_num,
   {_WEEK} AS week_start_date
 FROM v LEFT JOIN content_catalog c USING (content_id)
 """
@@ -253,7 +253,7 @@ WITH b AS (SELECT MIN(session_date) AS a, MAX(session_date) AS z FROM viewing_se
            GROUP BY 1, 2)
 SELECT v.content_id, c.title, c.genre, c.content_type, c.release_year, v.view_count,
   CAST(DENSE_RANK() OVER (PARTITION BY week_start_date ORDER BY v.view_count DESC) AS INTEGER) AS view_count_rank,
-  CAST(ROW_NUMBER() OVER (PARTITION BY week_start_date ORDER BY v.view_count DESC, v.content_id) AS INTEGER) AS row_num,
+  CAST(ROW_NUMBER() OVER (PARTITION BY week_start_date ORDER BY v.view_count DESC, v.content_id, c.title NULLS FIRST, c.genre NULLS FIRST, c.content_type NULLS FIRST, c.release_year NULLS FIRST) AS INTEGER) AS row_num,
   week_start_date
 FROM v LEFT JOIN content_catalog c USING (content_id)
 """

@@ -35,8 +35,9 @@ def _as_list(cols: str | Sequence[str] | None) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def _order(metric: str, key: str) -> list[Column]:
-    return [F.col(metric).desc(), F.col(key).asc()]
+def _order(metric: str, key: str | Sequence[str]) -> list[Column]:
+    """Metric descending, then the key column(s) ascending (NULLs first)."""
+    return [F.col(metric).desc(), *[F.col(k).asc_nulls_first() for k in _as_list(key)]]
 
 
 def dense_rank_by(df: DataFrame, metric: str, partition_by=None,

@@ -143,13 +143,15 @@ def weekly_top_content(sessions: DataFrame, catalog: DataFrame, week_start_date:
     """Titles by distinct sessions in ``[week_start_date, +7 days)`` of session_date.
 
     Titles missing from the catalog keep NULL metadata; ``top_n`` caps the
-    dense rank, so ties can yield more than ``top_n`` rows.
+    dense rank, so ties can yield more than ``top_n`` rows.  Positions order
+    by views descending, then title id, then the catalog fields (NULLs
+    first), so a title with several catalog rows gets a repeatable order.
     """
     end = week_start_date + dt.timedelta(days=7)
     rows = sessions.filter(in_period("session_date", week_start_date, end)
                            & not_null("session_id", "content_id"))
     joined = distinct_views_by_content(rows).join(_catalog_fields(catalog), "content_id", "left")
-    ranked = top_n_with_ties(joined, "view_count", "content_id", top_n,
+    ranked = top_n_with_ties(joined, "view_count", CATALOG_FIELDS, top_n,
                              rank_name="view_count_rank", position_name="row_num")
     return ranked.withColumn("week_start_date", F.lit(week_start_date)).select(*WEEKLY_COLUMNS)
 
@@ -167,7 +169,7 @@ def weekly_top_content_periods(sessions: DataFrame, catalog: DataFrame, start: d
     per_week = distinct_views_by_content(
         rows.withColumn("week_start_date", week_start("session_date")), by=["week_start_date"])
     joined = per_week.join(_catalog_fields(catalog), "content_id", "left")
-    ranked = top_n_with_ties(joined, "view_count", "content_id", top_n,
+    ranked = top_n_with_ties(joined, "view_count", CATALOG_FIELDS, top_n,
                              partition_by="week_start_date", rank_name="view_count_rank",
                              position_name="row_num")
     return ranked.select(*WEEKLY_COLUMNS)

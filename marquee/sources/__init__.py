@@ -1,6 +1,7 @@
 """Table, SQL and document sources."""
 
+from marquee.sources.documents import document_scan
 from marquee.sources.tables import (parameterized_sql, read_table, read_tables,
                                     table_scan)
 
-__all__ = ["parameterized_sql", "read_table", "read_tables", "table_scan"]
+__all__ = ["document_scan", "parameterized_sql", "read_table", "read_tables", "table_scan"]

@@ -23,18 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     a, b = edges.columns
-    live = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b")
-    live = live.union(live.select("b", "a")).distinct().checkpoint()
+    ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    live = edges.filter(F.col(a) != F.col(b)).select(*ordered(a, b)).distinct().checkpoint()
     merges, turn = [], 0
     while not live.isEmpty():
         order = lambda c: F.struct(F.xxhash64(c, F.lit(turn // 3)).alias("rank"), F.col(c).alias("id"))
-        best = live.groupBy("a").agg(F.min(order("b")).alias("best"))
+        best = live.union(live.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("best"))
         merged = best.select(F.col("a").alias("node"),
                              F.least("best", order("a"))["id"].alias("into")).checkpoint()
         merges.append(merged)
         live = (live.join(merged.toDF("a", "to_a"), "a").join(merged.toDF("b", "to_b"), "b")
-                .filter("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-                .distinct().checkpoint())
+                .filter("to_a <> to_b").select(*ordered("to_a", "to_b")).distinct().checkpoint())
         turn += 1
     if not merges:
         return live.toDF("node", "component")

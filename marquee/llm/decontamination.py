@@ -193,7 +193,7 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
     for i, words in enumerate(items.words):
         np.add.at(rows[i], _terms(items.vocabulary, words), 1)
     rows *= idf
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     some = F.pmod(F.xxhash64("id"), F.lit(1 + n_docs // FIT_DOCS)) == 0
     space = latent_space(texts.filter(some), items, idf, rows)
     sent = texts.sparkSession.sparkContext.broadcast((idf, space * idf[:, None], (rows @ space).T, items))

@@ -33,12 +33,6 @@ def parse_run_date(value: str | dt.date | dt.datetime) -> dt.date:
     return dt.datetime.strptime(value, "%Y-%m-%d").date()
 
 
-def previous_day(today: dt.date | None = None) -> dt.date:
-    """Default daily reporting day: yesterday (UTC)."""
-    today = today or dt.datetime.now(dt.timezone.utc).date()
-    return today - dt.timedelta(days=1)
-
-
 def previous_iso_week(any_day: dt.date, warn: bool = True) -> tuple[dt.date, dt.date]:
     """Monday-to-Monday bounds of the ISO week before the one holding ``any_day``."""
     if warn and any_day.weekday() != 0:

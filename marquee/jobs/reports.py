@@ -10,16 +10,18 @@ Backfills default to the whole span of the sessions.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import (day_range, mondays_in, month_starts_in,
+from marquee.functions.dates import (day_range, mondays_in, month_starts_in, parse_run_date,
                                      previous_iso_week, previous_month)
 from marquee.jobs.common import DataSpan, catalog, profiles, sessions, table, tables_root
 from marquee.operators.quality import evaluate_checks, load_check_specs, row_count_verdict
 from marquee.plans import publishing, reports
 from marquee.plans.publish import read_report_table
+from marquee.plans.storage import path_exists
 
 
 def _span(spark: SparkSession, data_dir: str) -> DataSpan:
@@ -41,11 +43,11 @@ def report_table_path(spark: SparkSession, report: str, table_root: str | None =
 
 # ---------------------------------------------------------------- single periods
 
-def churn_inactive_report(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
+def churn_inactive_report(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
                           threshold_days: int = 30, table_root: str | None = None) -> DataFrame:
     """Publish the churn list of ``run_date`` and return the written partition."""
     s = sessions(spark, data_dir)
-    run_date = run_date or DataSpan(s).report_date
+    run_date = parse_run_date(run_date or DataSpan(s).report_date)
     _, written = publishing.publish_churn(profiles(spark, data_dir), s, run_date,
                                           report_table_path(spark, "churn_inactive", table_root),
                                           threshold_days)
@@ -67,11 +69,11 @@ SELECT * FROM r WHERE days_since_last_watch > 30 OR last_watch_date IS NULL
 
 
 def daily_top_subscribers_report(spark: SparkSession, data_dir: str,
-                                 run_date: dt.date | None = None, top_n: int = 10,
+                                 run_date: dt.date | str | None = None, top_n: int = 10,
                                  ties: str = "shared", table_root: str | None = None) -> DataFrame:
     """Publish the daily leaderboard of ``run_date`` and return the written partition."""
     s = sessions(spark, data_dir)
-    run_date = run_date or DataSpan(s).last_utc_day
+    run_date = parse_run_date(run_date or DataSpan(s).last_utc_day)
     _, written = publishing.publish_daily(
         profiles(spark, data_dir), s, run_date,
         report_table_path(spark, "daily_top_subscribers", table_root), top_n, ties)
@@ -79,11 +81,11 @@ def daily_top_subscribers_report(spark: SparkSession, data_dir: str,
 
 
 def weekly_top_content_report(spark: SparkSession, data_dir: str,
-                              execution_date: dt.date | None = None, top_n: int | None = None,
+                              execution_date: dt.date | str | None = None, top_n: int | None = None,
                               table_root: str | None = None) -> DataFrame:
     """Publish the ranking of the ISO week before ``execution_date``'s week."""
     s = sessions(spark, data_dir)
-    execution_date = execution_date or DataSpan(s).report_date
+    execution_date = parse_run_date(execution_date or DataSpan(s).report_date)
     week, _ = previous_iso_week(execution_date)
     _, written = publishing.publish_weekly(
         s, catalog(spark, data_dir), week,
@@ -106,11 +108,11 @@ FROM v LEFT JOIN content_catalog c USING (content_id)
 
 
 def monthly_premium_content_report(spark: SparkSession, data_dir: str,
-                                   month_start_date: dt.date | None = None, top_n: int = 20,
+                                   month_start_date: dt.date | str | None = None, top_n: int = 20,
                                    table_root: str | None = None) -> DataFrame:
     """Publish the monthly premium top titles after the declared checks pass."""
     s = sessions(spark, data_dir)
-    month = month_start_date or previous_month(DataSpan(s).report_date)[0]
+    month = parse_run_date(month_start_date or previous_month(DataSpan(s).report_date)[0])
     path = report_table_path(spark, "monthly_premium_content", table_root)
     _, written = publishing.publish_monthly(
         profiles(spark, data_dir), s, catalog(spark, data_dir),
@@ -120,10 +122,10 @@ def monthly_premium_content_report(spark: SparkSession, data_dir: str,
 
 
 def monthly_report_period_stats(spark: SparkSession, data_dir: str,
-                                month_start_date: dt.date | None = None) -> DataFrame:
+                                month_start_date: dt.date | str | None = None) -> DataFrame:
     """Row count, minutes, viewers and dense-rank range of one monthly report."""
     s = sessions(spark, data_dir)
-    month = month_start_date or previous_month(DataSpan(s).report_date)[0]
+    month = parse_run_date(month_start_date or previous_month(DataSpan(s).report_date)[0])
     rows = reports.top_premium_content(profiles(spark, data_dir), s, catalog(spark, data_dir), month)
     return reports.monthly_period_stats(rows, month)
 
@@ -159,10 +161,10 @@ FROM r
 
 
 def churned_counts_by_plan(spark: SparkSession, data_dir: str,
-                           run_date: dt.date | None = None) -> DataFrame:
+                           run_date: dt.date | str | None = None) -> DataFrame:
     """Churn report rows of ``run_date`` counted per plan, lapsed versus never watched."""
     s = sessions(spark, data_dir)
-    run_date = run_date or DataSpan(s).report_date
+    run_date = parse_run_date(run_date or DataSpan(s).report_date)
     rows = reports.churn_inactive(profiles(spark, data_dir), s, run_date)
     return (rows.groupBy("subscription_plan")
             .agg(F.count(F.lit(1)).alias("churned_rows"),
@@ -227,7 +229,9 @@ def backfill_daily_top_subscribers(spark: SparkSession, data_dir: str,
     span = DataSpan(s)
     start, end = _range(span.first_utc_day, span.last_utc_day, start_date, end_date)
     path = report_table_path(spark, "daily_top_subscribers", table_root)
-    publishing.backfill_daily(profiles(spark, data_dir), s, start, end, path, top_n, ties)
+    failed, _ = publishing.backfill_daily(profiles(spark, data_dir), s, start, end, path, top_n, ties)
+    if failed:
+        warnings.warn(f"days without any valid session have no leaderboard: {failed}")
     return _read_range(spark, path, reports.DAILY_COLUMNS, "run_date", start, end)
 
 
@@ -268,9 +272,11 @@ def backfill_monthly_premium_content(spark: SparkSession, data_dir: str,
     span = DataSpan(s)
     start, end = _range(span.first_session_date, span.last_session_date, start_date, end_date)
     path = report_table_path(spark, "monthly_premium_content", table_root)
-    failing, _ = publishing.backfill_monthly(profiles(spark, data_dir), s, catalog(spark, data_dir),
+    failing, passing = publishing.backfill_monthly(profiles(spark, data_dir), s, catalog(spark, data_dir),
                                              table(spark, data_dir, "check_specs"), start, end,
                                              path, top_n)
+    if not path_exists(spark, path):  # a new table, and no month passed
+        return passing.select(*reports.MONTHLY_COLUMNS).limit(0)
     written = _read_range(spark, path, reports.MONTHLY_COLUMNS, "month_start_date", start, end)
     return written.filter(~F.col("month_start_date").isin(failing)) if failing else written
 

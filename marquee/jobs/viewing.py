@@ -85,18 +85,19 @@ GROUP BY 1, 2
 
 
 def approx_monthly_content_viewers(spark: SparkSession, data_dir: str,
-                                   relative_sd: float = 0.01) -> DataFrame:
-    """As :func:`monthly_content_watch_time` with HyperLogLog++ distinct viewers.
+                                   log2_registers: int = 12) -> DataFrame:
+    """As :func:`monthly_content_watch_time` with distinct viewers from a HyperLogLog sketch.
 
-    A 1% relative standard deviation keeps 5% errors beyond five standard
-    deviations; small groups are counted almost exactly by the sketch's sparse
-    mode.  The sketch is merged map-side, so no group is shuffled as raw rows.
+    The sketch lists the values of small groups, so those are counted almost
+    exactly; 4,096 registers keep the standard error of large ones below 2%.  It is
+    merged map-side, so no group is shuffled as raw rows.
     """
     rows = sessions(spark, data_dir).filter(valid_duration(allow_zero=False))
     return (rows.withColumn("month_start_date", month_start("session_date"))
             .groupBy("month_start_date", "content_id")
             .agg(F.sum("duration_minutes").alias("total_watch_time_minutes"),
-                 F.approx_count_distinct("subscriber_id", relative_sd).alias("approx_unique_viewers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("subscriber_id", log2_registers))
+                 .alias("approx_unique_viewers")))
 
 
 def weekly_distinct_views_by_content(spark: SparkSession, data_dir: str) -> DataFrame:

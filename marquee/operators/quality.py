@@ -127,10 +127,6 @@ def _one_row(df: DataFrame, maybe_empty: DataFrame) -> DataFrame:
     return maybe_empty.agg(F.max("_o").alias("_o"))
 
 
-def blocking_failures(results: DataFrame) -> list[Row]:
-    return results.filter(F.col("blocking")).collect()
-
-
 # ---------------------------------------------------------------- built-in rules
 
 def row_count_verdict(count: Column, fail_below: int | None, warn_below: int | None,
@@ -167,7 +163,3 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
             .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
             .filter(F.col("row_count") >= 2))
 
-
-def unique_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key values (NULL one of them) that repeat: one row per repeated value."""
-    return df.groupBy(*columns).count().filter(F.col("count") > 1)

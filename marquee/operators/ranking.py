@@ -40,20 +40,6 @@ def _order(metric: str, key: str | Sequence[str]) -> list[Column]:
     return [F.col(metric).desc(), *[F.col(k).asc_nulls_first() for k in _as_list(key)]]
 
 
-def dense_rank_by(df: DataFrame, metric: str, partition_by=None,
-                  name: str = "dense_rank") -> DataFrame:
-    """Descending dense rank of ``metric``; only for bounded inputs."""
-    w = Window.partitionBy(*_as_list(partition_by)).orderBy(F.col(metric).desc())
-    return df.withColumn(name, F.dense_rank().over(w))
-
-
-def row_number_by(df: DataFrame, metric: str, key: str, partition_by=None,
-                  name: str = "row_num") -> DataFrame:
-    """Unique position: metric descending, then key ascending; bounded inputs."""
-    w = Window.partitionBy(*_as_list(partition_by)).orderBy(*_order(metric, key))
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def top_n_exact(df: DataFrame, metric: str, key: str, n: int, partition_by=None,
                 ties: str = "shared", rank_name: str = "dense_rank",
                 position_name: str = "row_num") -> DataFrame:
@@ -136,7 +122,3 @@ def rank_all(df: DataFrame, metric: str, key: str, partition_by=None,
     ranked = ranked.withColumn(position_name, (F.col("_pos") - F.col("_start") + 1).cast("int"))
     return ranked.drop("_pid", "_mid", "_offset", "_pos", "_start")
 
-
-def ordered_preview(df: DataFrame, order: Sequence[Column | str], n: int = 10) -> DataFrame:
-    """Multi-key sort with a row limit, for inspection."""
-    return df.orderBy(*order).limit(n)

@@ -109,20 +109,29 @@ def index_chunks(files: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     return embed(docs, "document", encoder).select(*INDEX_COLUMNS, *VERSION_COLUMNS)
 
 
+def blank_marks(files: DataFrame) -> DataFrame:
+    """Name and version of the files without any word."""
+    blank = F.coalesce(F.size(words(F.col("content"))), F.lit(0)) <= 0
+    return files.filter(blank).select("filename", F.col("file_version_id").alias("source_version_id"),
+                                      F.col("saved_at").alias("source_saved_at"))
+
+
 def build_index(files: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     """Chunk index of the newest version of every file; blank files are absent."""
     return index_chunks(newest_versions(files), encoder)
 
 
 def upsert_index(index: DataFrame, batch: DataFrame, encoder: Encoder | None = None,
-                 replace: str = "file") -> DataFrame:
+                 replace: str = "file", mark_blank: bool = False) -> DataFrame:
     """Re-index the files of ``batch`` into ``index``.
 
     Every old chunk of a file in the batch is removed (also tail chunks beyond
     the new chunk count) and the chunks of the file's newest batch version are
     added, unless the index already holds a newer version of that file.
     ``replace="id"`` instead removes only chunks whose ids are re-created,
-    which keeps stale tail chunks of a shortened file.
+    which keeps stale tail chunks of a shortened file.  ``mark_blank`` adds a row
+    without chunk for a file whose newest version is blank, so that an older
+    version arriving later is recognised as such.
     """
     newest = newest_versions(batch)
     current = (index.groupBy("filename")
@@ -132,6 +141,8 @@ def upsert_index(index: DataFrame, batch: DataFrame, encoder: Encoder | None = N
                      | (F.struct("saved_at", "file_version_id") > F.col("_cur")))
              .drop("_cur"))
     new_rows = index_chunks(fresh, encoder)
+    if mark_blank:
+        new_rows = new_rows.unionByName(blank_marks(fresh), allowMissingColumns=True)
     if replace == "file":
         kept = index.join(fresh.select("filename"), "filename", "left_anti")
     elif replace == "id":
@@ -141,11 +152,6 @@ def upsert_index(index: DataFrame, batch: DataFrame, encoder: Encoder | None = N
     return kept.unionByName(new_rows)
 
 
-def indexed_filenames(index: DataFrame) -> DataFrame:
-    """Sorted distinct filenames of the index (binary, code point order)."""
-    return index.select("filename").distinct().orderBy("filename")
-
-
 # ---------------------------------------------------------------- search
 
 def search(index: DataFrame, queries: DataFrame, k: int = 3, query_id: str = "query_id",
@@ -162,27 +168,19 @@ def search(index: DataFrame, queries: DataFrame, k: int = 3, query_id: str = "qu
             .select("query_id", "hit_rank", "chunk_id", "filename", "score"))
 
 
-NO_INDEX_MESSAGE = "The knowledge base is empty."
-NO_HITS_MESSAGE = "No relevant documents were found."
-CONTEXT_HEADING = "Relevant context from the knowledge base:"
-
-
 def assemble_context(queries: DataFrame, hits: DataFrame, index: DataFrame,
                      query_id: str = "query_id") -> DataFrame:
-    """One context string per query: a heading, then each hit's source and text.
+    """One context string per query: numbered file names, each above its text.
 
-    At most ``k`` hits per query are gathered, so the per-query arrays stay small.
+    A query without hits has an empty context.  At most ``k`` hits per query are gathered, so the per-query arrays stay small.
     """
     docs = hits.join(index.select("chunk_id", "document"), "chunk_id")
     grouped = docs.groupBy("query_id").agg(F.array_sort(F.collect_list(
         F.struct("hit_rank", "chunk_id", "filename", "score", "document"))).alias("hits"))
-    parts = F.transform("hits", lambda h: F.concat(F.lit("--- Source: "), h["filename"],
-                                                   F.lit(" ---\n"), h["document"]))
-    empty_index = index.limit(1).count() == 0
+    parts = F.transform("hits", lambda h: F.concat(F.lit("["), h["hit_rank"].cast("string"), F.lit("] "),
+                                                   h["filename"], F.lit("\n"), h["document"]))
     out = queries.select(F.col(query_id).alias("query_id")).join(grouped, "query_id", "left")
-    context = F.when(F.lit(empty_index), F.lit(NO_INDEX_MESSAGE)).when(
-        F.col("hits").isNull(), F.lit(NO_HITS_MESSAGE)).otherwise(
-        F.concat(F.lit(CONTEXT_HEADING + "\n\n"), F.array_join(parts, "\n\n")))
+    context = F.coalesce(F.array_join(parts, "\n\n"), F.lit(""))
     return out.select(
         "query_id",
         F.transform(F.coalesce("hits", F.array()), lambda h: F.struct(

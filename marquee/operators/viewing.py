@@ -52,16 +52,6 @@ def inactive_beyond(days_col: str, threshold_days: int) -> Column:
 
 # ---------------------------------------------------------------- projections
 
-def with_period(df: DataFrame, column: str, value) -> DataFrame:
-    """Stamp a constant DATE period column."""
-    return df.withColumn(column, F.lit(value).cast("date"))
-
-
-def with_watch_date(sessions: DataFrame, name: str = "watch_date") -> DataFrame:
-    """Add the UTC calendar date of ``session_start``."""
-    return sessions.withColumn(name, utc_day("session_start"))
-
-
 # ---------------------------------------------------------------- aggregates
 
 def watch_time_by_subscriber(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,23 +83,3 @@ def last_activity(sessions: DataFrame, key: str = "subscriber_id",
 
 
 # ---------------------------------------------------------------- joins
-
-def enrich_inner(agg: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Add dimension columns; unmatched keys drop, repeated dimension rows repeat."""
-    return agg.join(dim, key, "inner")
-
-
-def enrich_keep_orphans(agg: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Add dimension columns; keys missing from the dimension keep NULLs."""
-    return agg.join(dim, key, "left")
-
-
-def restrict_to_cohort(facts: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """Keep facts of cohort members, once per matching cohort row."""
-    return facts.join(cohort.select(key), key, "inner")
-
-
-def attach_last_activity(entities: DataFrame, activity: DataFrame, key: str) -> DataFrame:
-    """Keep every entity row, with or without activity."""
-    return entities.join(activity, key, "left")
-

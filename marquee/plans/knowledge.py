@@ -4,7 +4,8 @@ The index table is partitioned by a hash bucket of the file name, so an
 upsert rewrites only the buckets that hold re-saved files.  Rewritten buckets
 are first staged in a fresh folder, then swapped in by a dynamic partition
 overwrite (which itself commits through a staging folder), so a failure
-leaves the previous index readable.
+leaves the previous index readable.  A file whose newest version is blank keeps a
+row without chunk, which readers never see.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.retrieval import (INDEX_COLUMNS, VERSION_COLUMNS, Encoder, build_index,
-                                         upsert_index)
+from marquee.operators.retrieval import (INDEX_COLUMNS, VERSION_COLUMNS, Encoder, blank_marks, build_index,
+                                         index_chunks, newest_versions, upsert_index)
 from marquee.plans.storage import path_exists, remove_own_folder
 from marquee.session import scratch_path
 
@@ -25,34 +26,43 @@ def _bucketed(index: DataFrame, buckets: int = INDEX_BUCKETS) -> DataFrame:
                             F.pmod(F.xxhash64("filename"), F.lit(buckets)).cast("int"))
 
 
+def _schema(spark: SparkSession):
+    none = spark.createDataFrame([], "file_version_id bigint, filename string, content string, saved_at timestamp")
+    return _bucketed(build_index(none)).schema
+
+
 def write_index(index: DataFrame, path: str) -> None:
     """Replace the whole index table."""
-    (_bucketed(index).repartition("filename_bucket").write.mode("overwrite")
+    (_bucketed(index).hint("rebalance", "filename_bucket").write.mode("overwrite")
      .partitionBy("filename_bucket").parquet(path))
 
 
 def read_index(spark: SparkSession, path: str, with_versions: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*INDEX_COLUMNS, *(VERSION_COLUMNS if with_versions else []))
+    df = spark.read.schema(_schema(spark)).parquet(path)
+    if with_versions:
+        return df.select(*INDEX_COLUMNS, *VERSION_COLUMNS)
+    return df.filter("chunk_id is not null").select(*INDEX_COLUMNS)
 
 
 def build_index_table(files: DataFrame, path: str, encoder: Encoder | None = None) -> DataFrame:
     """Build the index of the newest version of every file and write it."""
-    write_index(build_index(files, encoder), path)
+    newest = newest_versions(files)
+    write_index(index_chunks(newest, encoder).unionByName(blank_marks(newest), allowMissingColumns=True), path)
     return read_index(files.sparkSession, path)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Swap in the partitions present in ``df``, staged first when ``df`` reads ``path``."""
+    """Swap in the partitions present in ``df``, staged first when ``df`` reads ``path``.
+
+    The staged copy goes only after the swap, so a failure midway loses nothing.
+    """
     spark = df.sparkSession
     staging = scratch_path(spark, "staging")
-    try:
-        df.write.mode("overwrite").partitionBy(column).parquet(staging)
-        staged = spark.read.parquet(staging)
-        (staged.repartition(column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-    finally:
-        remove_own_folder(spark, staging)
+    df.write.mode("overwrite").partitionBy(column).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    (staged.hint("rebalance", column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    remove_own_folder(spark, staging)
 
 
 def upsert_index_table(batch: DataFrame, path: str, encoder: Encoder | None = None,
@@ -69,7 +79,7 @@ def upsert_index_table(batch: DataFrame, path: str, encoder: Encoder | None = No
     touched = (batch.select(F.pmod(F.xxhash64("filename"), F.lit(INDEX_BUCKETS)).cast("int")
                             .alias("filename_bucket")).distinct())
     affected = current.join(touched, "filename_bucket", "left_semi").drop("filename_bucket")
-    merged = _bucketed(upsert_index(affected, batch, encoder, replace))
+    merged = _bucketed(upsert_index(affected, batch, encoder, replace, mark_blank=True))
     # Buckets whose files all became blank must still be rewritten (emptied).
     emptied = touched.join(merged.select("filename_bucket").distinct(), "filename_bucket",
                            "left_anti")

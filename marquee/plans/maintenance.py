@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,20 @@ def _chosen(spark: SparkSession, table_path: str, column: str, periods) -> list[
     return [p for p in present if p in wanted]
 
 
-def _swap_in(df: DataFrame, table_path: str, column: str) -> None:
-    """Stage ``df`` (read from ``table_path``) and overwrite its partitions from the copy."""
+def _swap_in(df: DataFrame, table_path: str, column: str,
+             lay_out: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Stage ``df`` (read from ``table_path``) and overwrite its partitions from the copy.
+
+    ``lay_out`` arranges the rows of the final files.  The staged copy is removed
+    only after the swap, so a failure midway loses nothing.
+    """
     spark = df.sparkSession
     staging = scratch_path(spark, "rewrite")
-    try:
-        df.write.mode("overwrite").partitionBy(column).parquet(staging)
-        staged = spark.read.parquet(staging)
-        ordered = [c for c in df.columns]
-        (staged.select(*ordered).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_path))
-    finally:
-        remove_own_folder(spark, staging)
+    df.write.mode("overwrite").partitionBy(column).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    (lay_out(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_path))
+    remove_own_folder(spark, staging)
 
 
 def compact_partitions(spark: SparkSession, table_path: str, column: str, periods=None,
@@ -88,8 +91,8 @@ def cluster_partitions(spark: SparkSession, table_path: str, column: str, key: s
         return []
     rows = read_report_table(spark, table_path).filter(F.col(column).cast("string").isin(*chosen))
     n_files = max(len(chosen), math.ceil(rows.count() / rows_per_file))
-    laid_out = rows.repartitionByRange(n_files, column, key).sortWithinPartitions(column, key)
-    _swap_in(laid_out, table_path, column)
+    _swap_in(rows, table_path, column, lambda staged: staged.repartitionByRange(n_files, column, key)
+             .sortWithinPartitions(column, key))
     return chosen
 
 

@@ -74,10 +74,6 @@ class PublishSummary:
 SUMMARY_SCHEMA = "table string, period date, rows_written bigint, status string"
 
 
-def summary_frame(spark: SparkSession, summaries: Iterable[PublishSummary]) -> DataFrame:
-    return spark.createDataFrame([s.as_row() for s in summaries], SUMMARY_SCHEMA)
-
-
 def _file_count(rows: int, rows_per_file: int) -> int:
     return max(1, math.ceil(rows / rows_per_file))
 
@@ -94,13 +90,17 @@ def write_partition(df: DataFrame, table_path: str, column: str, value,
     stray = df.filter(~F.col(column).eqNullSafe(F.lit(value))).limit(1).count()
     if stray:
         raise ValueError(f"rows outside {column}={partition_value(value)} refused")
-    payload = df.drop(column)
+    payload = df
     n_files = _file_count(rows if rows is not None else payload.count(), rows_per_file)
     if cluster_by:
         payload = payload.repartitionByRange(n_files, cluster_by).sortWithinPartitions(cluster_by)
     else:
         payload = payload.repartition(n_files)
-    payload.write.mode("overwrite").parquet(partition_path(table_path, column, value))
+    if payload.isEmpty():
+        payload.drop(column).write.mode("overwrite").parquet(partition_path(table_path, column, value))
+    else:  # the old files go when the new ones are complete
+        (payload.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(table_path))
 
 
 def write_partitions(df: DataFrame, table_path: str, column: str, values: Sequence,

@@ -200,6 +200,6 @@ def churn_written_reconciliation(profiles: DataFrame, sessions: DataFrame, run_d
     summary = gated_publish(df, table_path, "run_date", run_date)
     written = read_partition(spark, table_path, "run_date", run_date, df.schema).count()
     return spark.createDataFrame(
-        [(table_path, run_date, summary.rows_written, written, summary.rows_written == written)],
+        [(table_path.rstrip("/").rsplit("/", 1)[-1], run_date, summary.rows_written, written, summary.rows_written == written)],
         "table_name string, run_date date, expected_rows bigint, written_rows bigint, "
         "passed boolean")

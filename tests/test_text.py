@@ -132,4 +132,4 @@ def test_search_and_context(spark, sf001):
     out = T.knowledge_base_search(spark, sf001).collect()
     assert out and all(len(r.hits) <= 3 for r in out)
     with_hits = [r for r in out if r.hits]
-    assert all(r.context.count("--- Source: ") == len(r.hits) for r in with_hits)
+    assert all(f"[{h.hit_rank}] {h.filename}\n" in r.context for r in with_hits for h in r.hits)

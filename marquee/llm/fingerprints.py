@@ -65,8 +65,8 @@ def fingerprint_texts(texts: pd.Series, lexicon: np.ndarray) -> list[str]:
             whole = len(terms) == 0
             terms = np.unique(words.hashes[a:b]) if whole else terms
             marks = scramble(terms[:, None] ^ _SEEDS)
-            chosen = np.where(whole | (marks < _LIMITS), scramble(marks) | np.uint64(1), np.uint64(0))
-            out.append((chosen.sum(axis=0, dtype=np.uint64) >> np.uint64(32)).astype(">u4").tobytes().hex())
+            chosen = np.where(whole | (marks < _LIMITS), marks, np.uint64(0))
+            out.append(chosen.sum(axis=0, dtype=np.uint64).astype(">u4").tobytes().hex())
     return out
 
 

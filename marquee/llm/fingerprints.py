@@ -44,13 +44,12 @@ def build_lexicon(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["cell", "n"])
 
-    counts = docs.select(text_col).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    n_docs = counts.filter(F.col("cell") == CELLS).first()
-    lexicon = np.zeros(CELLS, dtype=bool)
-    if n_docs:
-        band = counts.filter(F.col("n").between(MIN_SHARE * n_docs["n"], MAX_SHARE * n_docs["n"]) & (F.col("cell") < CELLS))
-        lexicon[band.select("cell").toPandas()["cell"].to_numpy(np.int64)] = True
-    return lexicon
+    sums = docs.select(text_col).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    sums = sums.toPandas()  # a row for each cell at most
+    counts = np.zeros(CELLS + 1, dtype=np.int64)
+    counts[sums["cell"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    share = counts[:-1] / max(counts[-1], 1)
+    return (share >= MIN_SHARE) & (share <= MAX_SHARE)
 
 
 def fingerprint_texts(texts: pd.Series, lexicon: np.ndarray) -> list[str]:

@@ -307,6 +307,10 @@ def declared_check_results(spark: SparkSession, data_dir: str,
     return evaluate_checks(report_rows(spark, data_dir, report, period), specs)
 
 
+def _counted(rows: DataFrame, period_col: str) -> DataFrame:
+    return rows.groupBy(period_col).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def report_row_gates(spark: SparkSession, data_dir: str, start_date: dt.date | None = None,
                      end_date: dt.date | None = None) -> DataFrame:
     """Row count and gate verdict of each report for every period of the range."""
@@ -315,18 +319,18 @@ def report_row_gates(spark: SparkSession, data_dir: str, start_date: dt.date | N
     start, end = _range(span.first_session_date, span.last_session_date, start_date, end_date)
     plans = [
         ("churn_inactive", "run_date", day_range(start, end),
-         reports.churn_inactive_periods(p, s, start, end), (None, 1, None)),
+         reports.churn_inactive_counts(p, s, start, end), (None, 1, None)),
         ("daily_top_subscribers", "run_date", day_range(start, end),
-         reports.top_subscribers_periods(p, s, start, end, 10), (1, 10, None)),
+         _counted(reports.top_subscribers_periods(p, s, start, end, 10), "run_date"), (1, 10, None)),
         ("weekly_top_content", "week_start_date", mondays_in(start, end),
-         reports.weekly_top_content_periods(s, c, start, end, None), (1, None, None)),
+         _counted(reports.weekly_titles(s, c, start, end), "week_start_date"), (1, None, None)),
         ("monthly_premium_content", "month_start_date", month_starts_in(start, end),
-         reports.top_premium_content_periods(p, s, c, start, end, 20), (None, None, 20)),
+         _counted(reports.top_premium_content_periods(p, s, c, start, end, 20), "month_start_date"),
+         (None, None, 20)),
     ]
     out = None
-    for name, column, periods, rows, (fail_below, warn_below, exact) in plans:
-        counts = rows.groupBy(F.col(column).alias("period_start")).agg(
-            F.count(F.lit(1)).alias("row_count"))
+    for name, column, periods, counts, (fail_below, warn_below, exact) in plans:
+        counts = counts.withColumnRenamed(column, "period_start")
         listed = spark.createDataFrame([(d,) for d in periods], "period_start date")
         part = (listed.join(counts, "period_start", "left")
                 .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint")))

@@ -14,7 +14,8 @@ from marquee.jobs.common import table, tables_root
 from marquee.operators import replies as rep
 from marquee.operators import retrieval as ret
 from marquee.operators.vectors import eligible_vectors, top_k_cosine
-from marquee.plans.knowledge import build_index_table
+from marquee.plans.knowledge import build_index_table, read_index
+from marquee.session import checkpoint_root
 
 
 def _files(spark, data_dir):
@@ -76,17 +77,30 @@ def _request_vectors(spark, data_dir):
         F.col("request_id").alias("query_id"), "request_text"), "request_text")
 
 
-def knowledge_base_search(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """For each request, its ``k`` nearest chunks and the context string built from them."""
-    index = ret.build_index(_files(spark, data_dir))
+def _index(spark: SparkSession, data_dir: str, table_root: str | None) -> DataFrame:
+    """The index table below ``table_root``, or else one built now, once for all its readers."""
+    if table_root:
+        return read_index(spark, index_path(spark, table_root))
+    checkpoint_root(spark)
+    return ret.build_index(_files(spark, data_dir)).checkpoint()
+
+
+def knowledge_base_search(spark: SparkSession, data_dir: str, k: int = 3,
+                          table_root: str | None = None) -> DataFrame:
+    """For each request, its ``k`` nearest chunks and the context string built from them.
+
+    ``table_root`` names where :func:`knowledge_base_build` wrote the index to search.
+    """
+    index = _index(spark, data_dir, table_root)
     queries = _request_vectors(spark, data_dir)
     hits = ret.search(index, queries, k)
     return ret.assemble_context(queries, hits, index).withColumnRenamed("query_id", "request_id")
 
 
-def request_classification(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
-    """Label each request new or existing by its nearest index chunk."""
-    index = ret.build_index(_files(spark, data_dir))
+def request_classification(spark: SparkSession, data_dir: str, threshold: float = 0.35,
+                           table_root: str | None = None) -> DataFrame:
+    """Label each request new or existing by its nearest index chunk; ``table_root`` as in the search."""
+    index = _index(spark, data_dir, table_root)
     out = ret.classify_requests(_request_vectors(spark, data_dir), index, threshold)
     return out.withColumnRenamed("query_id", "request_id")
 

@@ -13,10 +13,9 @@ Plans are chosen so that no step holds a whole period in one task:
   window partitioned by the period, which Spark prunes to ``n`` rows per
   period inside every map task before the shuffle;
 * an uncapped ranking sorts globally (range partitioning spreads even one hot
-  period or one huge tie group over many tasks), derives each row's global
-  position from per-partition row counts, and joins back two small tables:
-  the first position of every period and the dense rank of every distinct
-  metric value.
+  period or one huge tie group over many tasks), ranks the rows inside each
+  sorted partition and adds what the partitions before it hold, from one
+  summary row per partition and period.
 """
 
 from __future__ import annotations
@@ -101,24 +100,24 @@ def rank_all(df: DataFrame, metric: str, key: str, partition_by=None,
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = sorted_rows.checkpoint(eager=True)
-    # One row per sorted partition: bounded by the partition count.
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    positioned = (tagged.join(F.broadcast(offsets), "_pid")
-                  .withColumn("_pos", F.col("_offset")
-                              + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))))
-    # Distinct metric values per period: their order gives the dense rank.
-    values = positioned.groupBy(*parts, metric).agg(F.min("_pos").alias("_vfirst"))
-    values = values.withColumn(
-        rank_name, F.row_number().over(Window.partitionBy(*parts).orderBy(F.col(metric).desc())))
-    if parts:
-        starts = positioned.groupBy(*parts).agg(F.min("_pos").alias("_start"))
-        ranked = positioned.join(starts, parts)
-    else:
-        ranked = positioned.withColumn("_start", F.lit(0).cast("long"))
-    ranked = ranked.join(values.select(*parts, metric, rank_name), [*parts, metric])
-    ranked = ranked.withColumn(position_name, (F.col("_pos") - F.col("_start") + 1).cast("int"))
-    return ranked.drop("_pid", "_mid", "_offset", "_pos", "_start")
-
+    # A slice is what one sorted partition holds of one period.
+    piece = Window.partitionBy("_pid", *parts)
+    local = (tagged.withColumn("_row", F.row_number().over(piece.orderBy("_mid")))
+             .withColumn("_dense", F.dense_rank().over(piece.orderBy(F.col(metric).desc()))))
+    slices = local.groupBy("_pid", *parts).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_dense").alias("_values"),
+        F.min_by(metric, "_row").alias("_head"), F.max_by(metric, "_row").alias("_tail"))
+    earlier = Window.partitionBy(*parts).orderBy("_pid")
+    # A value that runs on from the slice before counts once.
+    runs_on = (F.row_number().over(earlier) > 1) & F.lag("_tail").over(earlier).eqNullSafe(F.col("_head"))
+    offsets = (slices.withColumn("_shared", runs_on.cast("int"))
+               .select(F.col("_pid").alias("_slice"), *[F.col(c).alias(f"_of_{c}") for c in parts],
+                       (F.sum("_n").over(earlier) - F.col("_n")).alias("_rows_before"),
+                       (F.sum(F.col("_values") - F.col("_shared")).over(earlier)
+                        - F.col("_values")).alias("_values_before")))
+    same = F.col("_pid") == F.col("_slice")
+    for c in parts:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return local.join(offsets, same).select(
+        *df.columns, (F.col("_dense") + F.col("_values_before")).cast("int").alias(rank_name),
+        (F.col("_row") + F.col("_rows_before")).cast("int").alias(position_name))

@@ -118,7 +118,8 @@ def backfill_churn(profiles: DataFrame, sessions: DataFrame, start: dt.date, end
     """Every run date of ``[start, end]`` in one job; empty dates are cleared."""
     df = _persisted(reports.churn_inactive_periods(profiles, sessions, start, end, threshold_days))
     try:
-        empty = write_partitions(df, table_path, "run_date", day_range(start, end))
+        empty = write_partitions(df, table_path, "run_date", day_range(start, end),
+                                 cluster_by="subscriber_id")
     finally:
         df.unpersist()
     return empty, df
@@ -154,9 +155,9 @@ def monthly_periods_checked(profiles: DataFrame, sessions: DataFrame, catalog: D
                             check_specs: DataFrame, start: dt.date, end: dt.date,
                             top_n: int = 20, run_ts: dt.datetime | None = None
                             ) -> tuple[DataFrame, DataFrame]:
-    """Monthly rows of every month in range plus per-month check results."""
+    """Monthly rows of every month in range, persisted, plus per-month check results."""
     months = month_starts_in(start, end)
-    df = reports.top_premium_content_periods(profiles, sessions, catalog, start, end, top_n, run_ts)
+    df = _persisted(reports.top_premium_content_periods(profiles, sessions, catalog, start, end, top_n, run_ts))
     specs = load_check_specs(check_specs, "monthly_premium_content")
     spark = df.sparkSession
     groups = spark.createDataFrame([(m,) for m in months], "month_start_date date")
@@ -176,13 +177,13 @@ def backfill_monthly(profiles: DataFrame, sessions: DataFrame, catalog: DataFram
                                           top_n, run_ts)
     failing = sorted({r["month_start_date"] for r in results.filter("blocking").collect()})
     months = [m for m in month_starts_in(start, end) if m not in failing]
-    passing = _persisted(df.filter(~F.col("month_start_date").isin(failing)) if failing else df)
+    passing = df.filter(~F.col("month_start_date").isin(failing)) if failing else df
     try:
         if months:
             write_partitions(passing, table_path, "month_start_date", months,
                              cluster_by="content_id")
     finally:
-        passing.unpersist()
+        df.unpersist()
     if failing:
         warnings.warn(f"months failing their declared checks were not written: {failing}")
     return failing, passing

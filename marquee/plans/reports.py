@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import (days_since, in_period, in_utc_days,
+from marquee.functions.dates import (day_range, days_since, in_period, in_utc_days,
                                      month_start, next_month_start, on_utc_day,
                                      run_timestamp, utc_day, week_start)
 from marquee.operators.ranking import top_n_exact, top_n_with_ties
@@ -68,21 +68,46 @@ def churn_inactive(profiles: DataFrame, sessions: DataFrame, run_date: dt.date,
     return out.select(*CHURN_COLUMNS)
 
 
+def _churned_from(profiles: DataFrame, sessions: DataFrame, start: dt.date,
+                  end_inclusive: dt.date, threshold_days: int) -> DataFrame:
+    """Churned profile rows with ``_first``, the first date of the range on which they are listed."""
+    joined = churned_profiles(profiles).join(last_watch_dates(sessions), "subscriber_id", "left")
+    first = F.when(F.col("last_watch_date").isNull(), F.lit(start)).otherwise(
+        F.greatest(F.lit(start), F.date_add("last_watch_date", threshold_days + 1)))
+    return joined.withColumn("_first", first).filter(F.col("_first") <= F.lit(end_inclusive))
+
+
+def churn_inactive_counts(profiles: DataFrame, sessions: DataFrame, start: dt.date,
+                          end_inclusive: dt.date, threshold_days: int = 30) -> DataFrame:
+    """``(run_date, row_count)`` of the churn list of every date, without building the lists.
+
+    A listed row stays listed, so a date's count is the number of rows listed first
+    on it or before.
+    """
+    first = (_churned_from(profiles, sessions, start, end_inclusive, threshold_days)
+             .groupBy(F.col("_first").alias("run_date")).agg(F.count(F.lit(1)).alias("_new")))
+    days = profiles.sparkSession.createDataFrame([(d,) for d in day_range(start, end_inclusive)],
+                                                 "run_date date")
+    total = F.sum(F.coalesce("_new", F.lit(0))).over(Window.orderBy("run_date"))
+    return days.join(first, "run_date", "left").select("run_date", total.alias("row_count"))
+
+
 def churn_inactive_periods(profiles: DataFrame, sessions: DataFrame, start: dt.date,
-                           end_inclusive: dt.date, threshold_days: int = 30) -> DataFrame:
-    """Churn rows for every run date in ``[start, end_inclusive]`` in one job.
+                           end_inclusive: dt.date, threshold_days: int = 30,
+                           dates: list[dt.date] | None = None) -> DataFrame:
+    """Churn rows for every run date in ``[start, end_inclusive]``, or those of ``dates``, in one job.
 
     A profile row qualifies on date ``d`` exactly when ``d > last + threshold``
     (or it has no sessions), so its qualifying dates form one interval that is
     generated directly: the work is proportional to the output, and no date
     list is joined against the profiles.
     """
-    joined = churned_profiles(profiles).join(last_watch_dates(sessions), "subscriber_id", "left")
-    first = F.when(F.col("last_watch_date").isNull(), F.lit(start)).otherwise(
-        F.greatest(F.lit(start), F.date_add("last_watch_date", threshold_days + 1)))
-    dated = (joined.withColumn("_first", first)
-             .filter(F.col("_first") <= F.lit(end_inclusive))
-             .withColumn("run_date", F.explode(F.sequence(F.col("_first"), F.lit(end_inclusive))))
+    if dates is None:
+        days = F.sequence(F.col("_first"), F.lit(end_inclusive))
+    else:
+        days = F.filter(F.array(*map(F.lit, dates)), lambda d: d >= F.col("_first"))
+    dated = (_churned_from(profiles, sessions, start, end_inclusive, threshold_days)
+             .withColumn("run_date", F.explode(days))
              .withColumn("days_since_last_watch", days_since(F.col("run_date"), "last_watch_date")))
     return dated.select(*CHURN_COLUMNS)
 
@@ -156,20 +181,24 @@ def weekly_top_content(sessions: DataFrame, catalog: DataFrame, week_start_date:
     return ranked.withColumn("week_start_date", F.lit(week_start_date)).select(*WEEKLY_COLUMNS)
 
 
-def weekly_top_content_periods(sessions: DataFrame, catalog: DataFrame, start: dt.date,
-                               end_inclusive: dt.date, top_n: int | None = None) -> DataFrame:
-    """Weekly rankings for every ISO week whose Monday lies in the range."""
+def weekly_titles(sessions: DataFrame, catalog: DataFrame, start: dt.date,
+                  end_inclusive: dt.date) -> DataFrame:
+    """Titles with their distinct views, unranked, of every ISO week whose Monday lies in the range."""
     first_monday = start + dt.timedelta(days=(7 - start.weekday()) % 7)
     last_monday = end_inclusive - dt.timedelta(days=end_inclusive.weekday())
-    if last_monday < first_monday:
-        return weekly_top_content(sessions, catalog, first_monday, top_n).limit(0)
     rows = sessions.filter(in_period("session_date", first_monday,
                                      last_monday + dt.timedelta(days=7))
                            & not_null("session_id", "content_id"))
     per_week = distinct_views_by_content(
         rows.withColumn("week_start_date", week_start("session_date")), by=["week_start_date"])
-    joined = per_week.join(_catalog_fields(catalog), "content_id", "left")
-    ranked = top_n_with_ties(joined, "view_count", CATALOG_FIELDS, top_n,
+    return per_week.join(_catalog_fields(catalog), "content_id", "left")
+
+
+def weekly_top_content_periods(sessions: DataFrame, catalog: DataFrame, start: dt.date,
+                               end_inclusive: dt.date, top_n: int | None = None) -> DataFrame:
+    """Weekly rankings for every ISO week whose Monday lies in the range."""
+    titles = weekly_titles(sessions, catalog, start, end_inclusive)
+    ranked = top_n_with_ties(titles, "view_count", CATALOG_FIELDS, top_n,
                              partition_by="week_start_date", rank_name="view_count_rank",
                              position_name="row_num")
     return ranked.select(*WEEKLY_COLUMNS)

@@ -1,11 +1,9 @@
 """Run requests: validate raw parameters, resolve periods and run the reports.
 
 :func:`validate_run_requests` is a pure DataFrame transform over the request
-table.  :func:`run_requested_reports` groups the valid requests by report,
-environment and top-N and computes each group's periods in one multi-period
-job, so a thousand requests cost a handful of jobs, not a thousand.  Requests
-for the same report, environment and period share one computation and so
-get the same outcome and row count whatever their order.
+table.  :func:`run_requested_reports` computes each report once, for all
+requested periods and environments together, so a thousand requests cost at
+most four computations.
 """
 
 from __future__ import annotations
@@ -88,26 +86,27 @@ def warn_weekly_not_monday(validated: DataFrame) -> int:
 PERIOD_COLUMN = {"churn_inactive": "run_date", "daily_top_subscribers": "run_date",
                  "weekly_top_content": "week_start_date",
                  "monthly_premium_content": "month_start_date"}
+# The column that a request's top-N limits.
+CAPPED_BY = {"daily_top_subscribers": "row_num", "weekly_top_content": "view_count_rank"}
 
 
-def _group_rows(job: str, profiles, sessions, catalog, periods: list[dt.date],
-                top_n: int | None) -> DataFrame:
+def _report_rows(job: str, profiles, sessions, catalog, periods: list[dt.date],
+                 top_n: int | None) -> DataFrame:
     start, end = min(periods), max(periods)
     if job == "churn_inactive":
-        rows = reports.churn_inactive_periods(profiles, sessions, start, end)
-    elif job == "daily_top_subscribers":
-        rows = reports.top_subscribers_periods(profiles, sessions, start, end, top_n or 10)
+        return reports.churn_inactive_periods(profiles, sessions, start, end, dates=periods)
+    if job == "daily_top_subscribers":
+        rows = reports.top_subscribers_periods(profiles, sessions, start, end, top_n)
     elif job == "weekly_top_content":
         rows = reports.weekly_top_content_periods(sessions, catalog, start, end, top_n)
     else:
-        rows = reports.top_premium_content_periods(profiles, sessions, catalog, start, end,
-                                                   top_n or 20)
+        rows = reports.top_premium_content_periods(profiles, sessions, catalog, start, end, top_n)
     return rows.filter(F.col(PERIOD_COLUMN[job]).isin(*periods))
 
 
 def _blocked_periods(job: str, rows: DataFrame, sessions: DataFrame, check_specs: DataFrame,
-                     periods: list[dt.date], counts: dict) -> set:
-    """Periods whose blocking gate fails."""
+                     periods: list[dt.date], present: set) -> set:
+    """Periods whose blocking gate fails; ``present`` are those with rows."""
     spark = rows.sparkSession
     if job == "churn_inactive":
         return set()
@@ -116,11 +115,11 @@ def _blocked_periods(job: str, rows: DataFrame, sessions: DataFrame, check_specs
         valid = reports.daily_valid_sessions(sessions, start, end + dt.timedelta(days=1))
         sourced = {r[0] for r in valid.select(reports.utc_day("session_start").alias("d"))
                    .distinct().collect()}
-        return {p for p in periods if p not in sourced or counts.get(p, 0) == 0}
+        return {p for p in periods if p not in sourced or p not in present}
     if job == "weekly_top_content":
         null_keys = {r[0] for r in rows.filter(F.col("content_id").isNull())
                      .select("week_start_date").distinct().collect()}
-        return {p for p in periods if counts.get(p, 0) == 0 or p in null_keys}
+        return {p for p in periods if p not in present or p in null_keys}
     specs = load_check_specs(check_specs, "monthly_premium_content")
     groups = spark.createDataFrame([(p,) for p in periods], "month_start_date date")
     results = evaluate_checks(rows, specs, group_by=["month_start_date"], groups=groups)
@@ -134,51 +133,64 @@ def run_requested_reports(requests: DataFrame, profiles: DataFrame, sessions: Da
 
     Invalid requests are rejected before any report runs.  A period whose
     blocking gate fails is not written (outcome ``failed_gate``); otherwise
-    it is overwritten and ``rows_written`` is its row count.
+    it is overwritten and ``rows_written`` is its row count.  When requests for
+    one report, environment and period differ in their top-N, the largest holds
+    for all of them, and no cap is larger than any.
     """
     spark = requests.sparkSession
     validated = validate_run_requests(requests).join(
         requests.select("run_id", "environment"), "run_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         warn_weekly_not_monday(validated)
-        plan = (validated.filter("is_valid")
-                .select("job_name", "environment", "effective_top_n", "period_start")
-                .distinct().collect())
-        groups: dict[tuple, list] = {}
-        for r in plan:
-            groups.setdefault((r["job_name"], r["environment"], r["effective_top_n"]), []).append(
-                r["period_start"])
-        results = []
-        for (job, env, top_n), periods in sorted(groups.items(), key=lambda kv: str(kv[0])):
-            periods = sorted(set(periods))
-            column = PERIOD_COLUMN[job]
-            rows = _group_rows(job, profiles, sessions, catalog, periods, top_n).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            try:
-                counts = {r[0]: r[1] for r in rows.groupBy(column).count().collect()}
-                blocked = _blocked_periods(job, rows, sessions, check_specs, periods, counts)
-                passing = [p for p in periods if p not in blocked]
-                if passing:
-                    cluster = "subscriber_id" if job == "daily_top_subscribers" else (
-                        None if job == "churn_inactive" else "content_id")
-                    write_partitions(rows.filter(F.col(column).isin(*passing)),
-                                     f"{tables_root}/{env}/{job}", column, passing,
-                                     cluster_by=cluster)
-            finally:
-                rows.unpersist()
-            for p in periods:
-                ok = p not in blocked
-                results.append((job, env, top_n, p, "written" if ok else "failed_gate",
-                                counts.get(p, 0) if ok else None))
-        outcome_schema = ("job_name string, environment string, effective_top_n int, "
-                          "period_start date, outcome string, rows_written bigint")
-        outcomes = spark.createDataFrame(results, outcome_schema)
         keys = ["job_name", "environment", "period_start"]
-        joined = validated.join(outcomes, [*keys], "left").filter(
-            ~F.col("is_valid") | validated["effective_top_n"].eqNullSafe(outcomes["effective_top_n"]))
-        return joined.select(
-            "run_id", "job_name", "environment", "period_start",
-            F.when(~F.col("is_valid"), "rejected").otherwise(F.col("outcome")).alias("outcome"),
-            "error", F.when(F.col("is_valid"), F.col("rows_written")).alias("rows_written"))
+        plan = (validated.filter("is_valid").groupBy(*keys)
+                .agg(F.max("effective_top_n").alias("top_n"),
+                     F.bool_or(F.col("effective_top_n").isNull()).alias("no_cap")).collect())
+        results = []
+        for job in JOBS:
+            wanted = {(r["environment"], r["period_start"]): None if r["no_cap"] else r["top_n"]
+                      for r in plan if r["job_name"] == job}
+            if wanted:
+                results += _run_report(job, wanted, profiles, sessions, catalog, check_specs, tables_root)
+        outcomes = spark.createDataFrame(results, "job_name string, environment string, period_start date, "
+                                                  "outcome string, rows_written bigint")
+        return validated.join(outcomes, keys, "left").select(
+            "run_id", *keys, F.when(~F.col("is_valid"), "rejected").otherwise(F.col("outcome")).alias("outcome"),
+            "error", "rows_written").select(*OUTCOME_COLUMNS)
     finally:
         validated.unpersist()
+
+
+def _run_report(job: str, wanted: dict[tuple[str, dt.date], int | None], profiles: DataFrame,
+                sessions: DataFrame, catalog: DataFrame, check_specs: DataFrame, tables_root: str) -> list[tuple]:
+    """Compute one report once for all environments and periods, then write each its share.
+
+    ``wanted`` maps (environment, period) to the top-N.
+    """
+    column = PERIOD_COLUMN[job]
+    periods = sorted({p for _, p in wanted})
+    top_n = None if None in wanted.values() else max(wanted.values())
+    rows = _report_rows(job, profiles, sessions, catalog, periods, top_n).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
+    try:
+        present = {r[0] for r in rows.select(column).distinct().collect()}
+        blocked = _blocked_periods(job, rows, sessions, check_specs, periods, present)
+        for env in sorted({e for e, _ in wanted}):
+            caps = {p: n for (e, p), n in wanted.items() if e == env}
+            passing = sorted(set(caps) - blocked)
+            share = rows.filter(F.col(column).isin(*passing))
+            if job in CAPPED_BY:
+                listed = rows.sparkSession.createDataFrame([(p, caps[p]) for p in passing],
+                                                           f"{column} date, _cap int")
+                share = (share.join(F.broadcast(listed), column)  # one row for each requested period
+                         .filter(F.col("_cap").isNull() | (F.col(CAPPED_BY[job]) <= F.col("_cap")))
+                         .select(*rows.columns))
+            counts = {r[0]: r[1] for r in share.groupBy(column).count().collect()}
+            if passing:
+                write_partitions(share, f"{tables_root}/{env}/{job}", column, passing,
+                                 cluster_by="content_id" if "content_id" in rows.columns else "subscriber_id")
+            results += [(job, env, p, "failed_gate", None) if p in blocked else
+                        (job, env, p, "written", counts.get(p, 0)) for p in sorted(caps)]
+    finally:
+        rows.unpersist()
+    return results

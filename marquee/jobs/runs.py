@@ -21,7 +21,7 @@ WITH r AS (
          regexp_replace(top_n, '^[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS t
   FROM run_requests),
 v AS (
-  SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{1,10}') AND CAST(t AS BIGINT) BETWEEN 1 AND 2147483647
+  SELECT *, CASE WHEN regexp_full_match(t, '0*[0-9]{1,10}') AND CAST(t AS HUGEINT) BETWEEN 1 AND 2147483647
                  THEN CAST(t AS INTEGER) END AS tv,
          top_n IS NULL OR lower(t) = 'null' AS no_cap
   FROM r),

@@ -34,8 +34,8 @@ _MAX_INT = 2_147_483_647
 
 def _positive_int(text: Column) -> Column:
     """The integer value of an all-digit text in 1..2^31-1, else NULL."""
-    digits = text.rlike(r"^[0-9]{1,10}\z")
-    value = F.when(digits, text.cast("long"))
+    digits = text.rlike(r"^0*[0-9]{1,10}\z")  # zeros in front do not count
+    value = F.when(digits, F.regexp_replace(text, "^0+(?=[0-9])", "").cast("long"))
     return F.when((value >= 1) & (value <= _MAX_INT), value.cast("int"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 from marquee.functions.dates import utc_day
 from marquee.operators import replies as rep
 from marquee.operators.viewing import SESSION_COLUMNS, valid_duration
-from marquee.plans.knowledge import read_index, upsert_index_table
+from marquee.plans.knowledge import read_index, replace_partitions, upsert_index_table
+from marquee.plans.storage import path_exists
 
 
 def _source(spark: SparkSession, path: str, schema: StructType,
@@ -53,10 +55,10 @@ def watch_time_stream(spark: SparkSession, source_path: str, schema: StructType,
     """Keep per-(UTC day, subscriber) minutes and rows current as sessions arrive.
 
     The running totals live in the state store (no watermark, so rows arriving
-    weeks late still update their day).  Each batch appends the updated totals
-    with its batch id; a replayed batch overwrites its own batch folder, and
-    readers take the latest batch's totals per key, so restarts never double
-    count.
+    weeks late still update their day).  The table holds one row per day and
+    subscriber: each batch rewrites the days that it touches with the new totals,
+    so it does not grow with the number of batches, and a replayed batch writes
+    the same totals again.
     """
     valid = (_source(spark, source_path, schema, files_per_batch)
              .filter(F.col("subscriber_id").isNotNull() & valid_duration(True)))
@@ -65,23 +67,24 @@ def watch_time_stream(spark: SparkSession, source_path: str, schema: StructType,
                    F.count(F.lit(1)).alias("session_count")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(target_path))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged = batch
+            if path_exists(spark, target_path):
+                known = batch.sparkSession.read.schema(totals.schema).parquet(target_path)
+                new = batch.select(F.col("watch_date").alias("_day"), F.col("subscriber_id").alias("_who"))
+                same_day = F.col("watch_date").eqNullSafe(F.col("_day"))
+                others = (known.join(new.select("_day").distinct(), same_day, "left_semi")
+                          .join(new, same_day & (F.col("subscriber_id") == F.col("_who")), "left_anti"))
+                merged = batch.unionByName(others)
+            replace_partitions(merged, target_path, "watch_date")
+        finally:
+            batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     _run(writer, trigger)
-    return current_watch_time(spark, target_path)
-
-
-def current_watch_time(spark: SparkSession, target_path: str) -> DataFrame:
-    """Latest totals per (day, subscriber) from the batch-versioned table."""
-    versions = spark.read.parquet(target_path)
-    latest = versions.groupBy("watch_date", "subscriber_id").agg(F.max_by(
-        F.struct("total_watch_time_minutes", "session_count"), F.col("batch_id")).alias("t"))
-    return latest.select("watch_date", "subscriber_id", "t.total_watch_time_minutes",
-                         "t.session_count")
+    return spark.read.schema(totals.schema).parquet(target_path).select(*totals.columns)
 
 
 def knowledge_base_stream(spark: SparkSession, source_path: str, schema: StructType,

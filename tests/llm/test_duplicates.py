@@ -112,3 +112,24 @@ def test_repeated_passage_inside_a_line_is_cut_once(spark):
         (span,) = row.spans
         assert rows[i][1][span.start:span.end].strip() == passage and span.first_id == 0
         assert row.kept_text == rows[i][1][:span.start] + rows[i][1][span.end:]
+
+
+@pytest.mark.parametrize("min_line", [None, 40])
+def test_repeated_runs_are_cut_to_the_word(spark, min_line):
+    rng = random.Random(8)
+    text = lambda n: " ".join(words(rng, n))
+    rows = [(0, f"{text(40)}\n{LONG}\n\nshort line number one\nshort line number two\n\n{text(300)}"), (1, " ".join(["and"] * 90))]
+    source = rows[0][1].split()
+    for i, size in enumerate([24, 25, 26, 40, 60, 110], 2):  # from amid the one long sentence of the first text
+        at = 70 + 7 * i
+        rows.append((i, f"{text(i)} É {' '.join(source[at:at + size]).upper()} {text(30)}"))
+    rows += [(20, f"{text(9)}\n {LONG}\n{text(9)}"), (21, f"{text(9)}\n\nshort line number one\nshort line number two"),
+             (22, "short line number one"), (30, f"é {text(5)}"), (30, f"{text(50)} {' '.join(source[80:120])}")]
+    got = repeated_passages(spark.createDataFrame(rows, DOCS), min_line=min_line).collect()
+    cut = {(g.doc_id, s.first_id): t[s.start:s.end] for g in got for s in g.spans for i, t in rows
+           if i == g.doc_id and t[:s.start] + t[s.end:] == g.kept_text}
+    want = {(i, 0): " ".join(source[70 + 7 * i:70 + 7 * i + size]).upper() for i, size in enumerate([25, 26, 40, 60, 110], 3)}
+    want |= {(1, 1): " ".join(["and"] * 65), (30, 0): " ".join(source[80:120])}
+    if min_line:
+        want |= {(20, 0): LONG, (21, 0): "short line number one\nshort line number two"}
+    assert cut == want

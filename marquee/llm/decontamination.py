@@ -28,8 +28,8 @@ from marquee.sources.tables import read_table
 
 PASSAGE, STEP = 32, 16   # words of a passage, and from one to the next
 BLOCK_ITEMS = 256        # items that share a latent space, on average
-EXTRA_RANK = 32          # dimensions beyond one for each item
-FIT_DOCS = 20_000        # documents, by a hash of the id, that the latent space is fitted on; all are searched
+EXTRA_RANK = 32          # dimensions beyond one for each of them
+ITEM_WEIGHT = 1000       # weight of an item over that of all passages; at most a thousandth of its square norm is lost
 BLOCK_PASSAGES = 512     # passages multiplied at once, which bounds the memory of a task
 MIN_WORDS = 8            # shorter items say too little to be recognised
 MIN_COSINE = 0.4
@@ -126,8 +126,11 @@ def _passages(words: Words, vocabulary: np.ndarray, idf: np.ndarray) -> Passages
     return Passages(row, start, end, norm, own[own >= 0], known[np.concatenate([[0], np.cumsum(size)])])
 
 
-def _summed(texts: DataFrame, items: Items, idf: np.ndarray, matrix: np.ndarray, finish) -> np.ndarray:
-    """Sum of ``finish(passages, a, b, passages x matrix)`` over all texts, added up in a tree of tasks."""
+def _summed(texts: DataFrame, items: Items, idf: np.ndarray, matrix: np.ndarray, size: int, finish) -> np.ndarray:
+    """Sum of ``finish(passages, a, b, unit passages x matrix)`` over all texts, added up in a tree of tasks.
+
+    The last value is the number of passages.
+    """
     sent = texts.sparkSession.sparkContext.broadcast((items.vocabulary, idf, matrix * idf[:, None]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,23 +140,22 @@ def _summed(texts: DataFrame, items: Items, idf: np.ndarray, matrix: np.ndarray,
             found = _passages(hash_words(batch.column(1)), vocabulary, weights)
             for a in range(0, len(found.row), BLOCK_PASSAGES):
                 b = min(a + BLOCK_PASSAGES, len(found.row))
-                part = finish(found, a, b, found.times(weighted, a, b))
+                part = np.append(finish(found, a, b, found.times(weighted, a, b) / found.norm[a:b, None]), b - a)
                 total = part if total is None else total + part
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
     parts = texts.mapInArrow(run, "part binary").rdd.map(lambda r: np.frombuffer(r["part"], dtype=np.float32))
     none = np.zeros(1, dtype=np.float32)
-    return parts.treeAggregate(none, np.add, np.add, depth=3)
+    return np.zeros(size + 1) + parts.treeAggregate(none, np.add, np.add, depth=3)
 
 
 def latent_space(texts: DataFrame, items: Items, idf: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Right singular vectors (terms x rank) of the TF-IDF matrix of the passages of ``texts``.
+    """Right singular vectors (terms x rank) of the TF-IDF matrix of the unit passages of ``texts``.
 
-    ``rows`` are the items' own vectors; they take part with a thousandfold weight.
+    ``rows`` are the items' own unit vectors; each outweighs all passages together.
     """
     rank = min(len(idf), len(rows) + EXTRA_RANK)
-    heavy = rows * 1000
     start = np.random.default_rng(3).normal(size=(len(idf), rank)).astype(np.float32)
 
     def back(found: Passages, a: int, b: int, product: np.ndarray) -> np.ndarray:
@@ -162,14 +164,18 @@ def latent_space(texts: DataFrame, items: Items, idf: np.ndarray, rows: np.ndarr
         order = np.argsort(terms, kind="stable")
         own, first = np.unique(terms[order], return_index=True)
         out = np.zeros((len(idf), rank), dtype=np.float32)
+        product = product / found.norm[a:b, None]
         out[own] = np.add.reduceat(product[np.repeat(np.arange(b - a), np.diff(at))[order]], first, axis=0)
         return (out * idf[:, None]).ravel()
 
-    spread = _summed(texts, items, idf, start, back) + (heavy.T @ (heavy @ start)).ravel()
-    basis = np.linalg.qr(spread.reshape(-1, rank))[0].astype(np.float32)
-    small = heavy @ basis
-    inner = _summed(texts, items, idf, basis, lambda found, a, b, y: (y.T @ y).ravel()) + (small.T @ small).ravel()
-    values, turn = np.linalg.eigh(inner.reshape(rank, rank))
+    total = _summed(texts, items, idf, start, start.size, back)
+    weight = ITEM_WEIGHT * max(total[-1], 1)
+    spread = total[:-1].reshape(-1, rank) + weight * (rows.T @ (rows @ start))
+    basis = np.linalg.qr(spread)[0].astype(np.float32)
+    small = rows @ basis
+    total = _summed(texts, items, idf, basis, rank * rank, lambda found, a, b, y: (y.T @ y).ravel())
+    inner = total[:-1].reshape(rank, rank) + weight * (small.T @ small)
+    values, turn = np.linalg.eigh(inner)
     return basis @ turn[:, values > values[-1] * 1e-12].astype(np.float32)
 
 
@@ -194,8 +200,7 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
         np.add.at(rows[i], _terms(items.vocabulary, words), 1)
     rows *= idf
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    some = F.pmod(F.xxhash64("id"), F.lit(1 + n_docs // FIT_DOCS)) == 0
-    space = latent_space(texts.filter(some), items, idf, rows)
+    space = latent_space(texts, items, idf, rows)
     sent = texts.sparkSession.sparkContext.broadcast((idf, space * idf[:, None], (rows @ space).T, items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

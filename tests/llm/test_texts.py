@@ -1,12 +1,13 @@
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from marquee.llm import quality
 from marquee.llm.chat_format import format_conversations, read_turns
 from marquee.llm.credentials import find_secrets, learn_format, with_secrets
-from marquee.llm.decontamination import benchmark_leaks, common_words
+from marquee.llm.decontamination import _items, benchmark_leaks, common_words, latent_space
 from marquee.llm.fingerprints import build_lexicon, likeness, with_fingerprint
 from marquee.llm.mixing import mix_sources, slot_table
 from marquee.llm.url_rules import judge_urls, page_links
@@ -62,6 +63,18 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert benchmark_leaks(docs.limit(0), bench).count() == benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_items_keep_their_norm_however_heavy_the_passages(spark):
+    rng = random.Random(7)
+    text = lambda n: " ".join(f"t{int(400 * rng.random())}" for _ in range(n))
+    items = _items([(i, text(30), None) for i in range(12)])
+    rows = np.stack([np.isin(items.vocabulary, w) for w in items.words]).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    docs = spark.createDataFrame([(i, text(400)) for i in range(100)], "id bigint, text string")
+    for scale in (1, 1000):
+        space = latent_space(docs, items, np.full(len(items.vocabulary), scale, dtype=np.float32), rows)
+        assert np.linalg.norm(rows @ space, axis=1).min() > 0.99
+
+
 def test_common_words_is_the_longest_common_subsequence():
     of = lambda s: pd.Series(list(map(ord, s))).to_numpy()
     assert common_words(of("abcbdab"), of("bdcaba")) == 4

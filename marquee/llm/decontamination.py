@@ -5,7 +5,7 @@ benchmark's vocabulary. A passage that carries too little of that vocabulary to
 be similar to any item is set aside by an exact bound; the others span a latent
 space found by a distributed randomised singular value decomposition, in which
 the items themselves take part as heavy rows so that none of them is lost to
-the reduction. Passages whose cosine with an item is high enough are compared
+the reduction. Long items are searched by passages of their own. Passages whose cosine with an item is high enough are compared
 with it word by word: the longest common subsequence must cover most of the
 item, and where it covers less, the answer has to be there too.
 
@@ -27,7 +27,8 @@ from marquee.llm.words import Words, hash_words
 from marquee.sources.tables import read_table
 
 PASSAGE, STEP = 32, 16   # words of a passage, and from one to the next
-BLOCK_ITEMS = 256        # items that share a latent space, on average
+WHOLE = 2 * PASSAGE      # words up to which an item is searched as one passage
+BLOCK_ITEMS = 256        # items, or passages of long items, that share a latent space, on average
 EXTRA_RANK = 32          # dimensions beyond one for each of them
 ITEM_WEIGHT = 1000       # weight of an item over that of all passages; at most a thousandth of its square norm is lost
 BLOCK_PASSAGES = 512     # passages multiplied at once, which bounds the memory of a task
@@ -192,19 +193,28 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _pieces(words: np.ndarray) -> list[np.ndarray]:
+    """An item as it is searched: whole, or in passages as long as those of the texts."""
+    if len(words) <= WHOLE:
+        return [words]
+    return [words[k:k + PASSAGE] for k in (*range(0, len(words) - PASSAGE, STEP), len(words) - PASSAGE)]
+
+
 def _leaks(texts: DataFrame, items: Items) -> DataFrame:
     n_docs = texts.count()
     idf = np.log1p(n_docs / np.maximum(_document_counts(texts, items.vocabulary), 1)).astype(np.float32)
-    rows = np.zeros((len(items.ids), len(idf)), dtype=np.float32)
-    for i, words in enumerate(items.words):
+    pieces = [_pieces(words) for words in items.words]
+    first = np.cumsum([0, *map(len, pieces[:-1])])
+    rows = np.zeros((sum(map(len, pieces)), len(idf)), dtype=np.float32)
+    for i, words in enumerate(piece for own in pieces for piece in own):
         np.add.at(rows[i], _terms(items.vocabulary, words), 1)
     rows *= idf
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     space = latent_space(texts, items, idf, rows)
-    sent = texts.sparkSession.sparkContext.broadcast((idf, space * idf[:, None], (rows @ space).T, items))
+    sent = texts.sparkSession.sparkContext.broadcast((idf, space * idf[:, None], (rows @ space).T, first, items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, weighted, targets, known = sent.value
+        weights, weighted, targets, first, known = sent.value
         for batch in batches:
             ids = batch.column(0)
             words = hash_words(batch.column(1))
@@ -213,6 +223,7 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
             for a in range(0, len(near.row), BLOCK_PASSAGES):
                 b = min(a + BLOCK_PASSAGES, len(near.row))
                 cosines = near.times(weighted, a, b) @ targets / near.norm[a:b, None]
+                cosines = np.maximum.reduceat(cosines, first, axis=1)
                 for p, i in np.argwhere(cosines >= MIN_COSINE):
                     item, answer, row = known.words[i], known.answers[i], near.row[a + p]
                     text = words.hashes[max(words.first[row], near.start[a + p] - len(item)):
@@ -243,7 +254,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col))
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col), answer)
-    blocks = 1 + items.count() // BLOCK_ITEMS
+    size = F.size(F.split(F.col(item_text_col), r"\s+"))
+    pieces = F.when(size > WHOLE, F.ceil((size - PASSAGE) / STEP) + 1).otherwise(1)
+    blocks = 1 + (benchmark.agg(F.sum(pieces)).first()[0] or 0) // BLOCK_ITEMS
     found = spark.createDataFrame([], "id bigint, item_id bigint, cosine double, share double")
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64(F.col(item_col)), F.lit(blocks)) == block).collect()

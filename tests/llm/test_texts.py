@@ -63,6 +63,16 @@ def test_benchmark_items_are_found_verbatim_and_reworded(spark):
     assert benchmark_leaks(docs.limit(0), bench).count() == benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(6)
+    text = lambda n: " ".join(f"t{int(9000 * rng.random() ** 2)}" for _ in range(n))
+    items = [(i, text(n)) for i, n in enumerate([30, 65, 300, 600, 900])]
+    rows = [(i, text(200)) for i in range(60)] + [(100 + i, f"{text(37)} {t} {text(50)}") for i, t in items]
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                            spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(100 + i, i) for i, _ in items]
+
+
 def test_items_keep_their_norm_however_heavy_the_passages(spark):
     rng = random.Random(7)
     text = lambda n: " ".join(f"t{int(400 * rng.random())}" for _ in range(n))

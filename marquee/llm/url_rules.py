@@ -40,6 +40,18 @@ def _address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(url_host(url), rest))
 
 
+def _relative(path: Column, target: Column) -> Column:
+    """Path and query of a target that is relative to the page at ``path``."""
+    folder = F.regexp_extract(path, r"(?s)^(.*/)", 1)
+    whole = F.concat(F.when(folder == "", "/").otherwise(folder), F.regexp_extract(target, r"(?s)^([^?#]*)", 1))
+    steps = F.split(F.regexp_replace(whole, r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(
+        F.concat(done, F.array(step))))
+    return F.when(target.rlike("^[?#]"), F.concat(path, target)).otherwise(
+        F.concat(F.array_join(walked, "/"), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(from_url, to_url)`` of the canonical links and refresh redirects in the pages' HTML."""
     html, url = F.col(html_col), F.col(url_col)
@@ -47,9 +59,11 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     target = F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)))
     root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     to = F.col("to_url")
-    return (told.select(url.alias("from_url"), root.alias("root"), target.alias("to_url")).filter("to_url <> ''")
-            .select("from_url", F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
-                    .when(to.startswith("/"), F.concat("root", to)).alias("to_url")).filter("to_url is not null"))
+    return (told.select(url.alias("from_url"), root.alias("root"), url_path(url).alias("path"), target.alias("to_url")).filter("to_url <> ''")
+            .select("from_url", F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(to.contains("://"), to))
+                    .when(to.startswith("//"), F.concat(F.lit("http:"), to))
+                    .when(to.startswith("/"), F.concat("root", to))
+                    .otherwise(F.concat("root", _relative(F.col("path"), to))).alias("to_url")).filter("to_url is not null"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = None,

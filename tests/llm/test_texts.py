@@ -114,6 +114,15 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(pages.limit(0), rules, page_links(pages.limit(0))).count() == 0
 
 
+def test_links_relative_to_the_page(spark):
+    # Invented pages and targets.
+    targets = {"c.html": "http://x.net/a/c.html", "?id=1": "http://x.net/a/b?id=1", "../d?u=http://y.net/": "http://x.net/d?u=http://y.net/",
+               "./e/..": "http://x.net/a/", "../../f": "http://x.net/f", "mailto:g": None}
+    pages = spark.createDataFrame([("http://x.net/a/b?q#r", f'<link rel="canonical" href="{t}">') for t in targets]
+                                  + [("http://z.net", '<link rel="canonical" href="h">')], "url string, html string")
+    assert {r.to_url for r in page_links(pages).collect()} == {*targets.values(), "http://z.net/h"} - {None}
+
+
 def test_mixture_stays_within_a_block_of_its_target(spark):
     weights = spark.createDataFrame([("a", 0.55), ("b", 0.3), ("c", 0.1), (None, 0.05), ("off", 0.0)],
                                     "source string, weight double")

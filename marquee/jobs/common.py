@@ -45,8 +45,8 @@ class DataSpan:
     """
 
     def __init__(self, sessions: DataFrame):
-        row = sessions.agg(F.min(utc_day("session_start")).alias("a"),
-                           F.max(utc_day("session_start")).alias("b"),
+        row = sessions.agg(utc_day(F.min("session_start")).alias("a"),
+                           utc_day(F.max("session_start")).alias("b"),
                            F.min("session_date").alias("c"),
                            F.max("session_date").alias("d")).first()
         self.first_utc_day: dt.date = row["a"]

@@ -126,6 +126,11 @@ def review_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.review_findings(_extracted(spark, data_dir))
 
 
+def fix_round_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every review round of a request fixed, left open or found anew."""
+    return rep.fix_round_progress(_extracted(spark, data_dir))
+
+
 def analyst_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.analyst_specs(_extracted(spark, data_dir))
 

@@ -10,7 +10,7 @@ reply (equal ``reply_id``) collapse wherever one row per reply is wanted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.json import (as_variant, element_string, extract_json, member_array,
@@ -153,3 +153,26 @@ def unsaved_build_files(extracted: DataFrame, files: DataFrame) -> DataFrame:
     return (claimed.join(saved, "file_name", "left_anti")
             .select("reply_id", "request_id", "pipeline_name", "file_name",
                     F.lit(0).cast("bigint").alias("saved_versions")))
+
+
+def fix_round_progress(extracted: DataFrame) -> DataFrame:
+    """Per request and reviewed attempt, which files with critical findings were fixed, stay open or are new.
+
+    Files are compared with those of the request's previous reviewed attempt. Of several reviews of
+    one attempt the newest counts. Reviews without a request are left out.
+    """
+    v = F.col("_v")
+    critical = member_array(v, "critical")
+    files = F.array_distinct(F.filter(F.transform(critical, lambda e: element_string(e, "file")), lambda f: f.isNotNull()))
+    reviews = parsed_of(extracted, "qa").filter(F.col("request_id").isNotNull()).select(
+        "request_id", "attempt", "replied_at", "reply_id", _count_of(v, "critical").alias("critical_count"),
+        F.coalesce(files, F.array().cast("array<string>")).alias("files"))
+    newest = F.max_by(F.struct("reply_id", "critical_count", "files"), F.struct("replied_at", "reply_id")).alias("r")
+    rounds = reviews.groupBy("request_id", "attempt").agg(newest).select("request_id", "attempt", "r.*")
+    before = F.coalesce(F.lag("files").over(Window.partitionBy("request_id").orderBy("attempt")), F.array().cast("array<string>"))
+    size = lambda files: F.size(files).cast("int")
+    return rounds.withColumn("before", before).select(
+        "request_id", "attempt", "reply_id", "critical_count",
+        F.when(F.col("critical_count") > 0, "fail").otherwise("pass").alias("verdict"),
+        size(F.array_except("before", "files")).alias("fixed_files"), size(F.array_intersect("before", "files")).alias("open_files"),
+        size(F.array_except("files", "before")).alias("new_files"))

@@ -50,8 +50,6 @@ def inactive_beyond(days_col: str, threshold_days: int) -> Column:
     return (F.col(days_col) > threshold_days) | F.col(days_col).isNull()
 
 
-# ---------------------------------------------------------------- projections
-
 # ---------------------------------------------------------------- aggregates
 
 def watch_time_by_subscriber(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,6 +78,3 @@ def last_activity(sessions: DataFrame, key: str = "subscriber_id",
     return (sessions.filter(F.col(key).isNotNull()).groupBy(key)
             .agg(F.max(date_col).alias("last_watch_date"),
                  F.count(F.lit(1)).alias("session_rows")))
-
-
-# ---------------------------------------------------------------- joins

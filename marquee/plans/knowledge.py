@@ -10,6 +10,8 @@ row without chunk, which readers never see.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from marquee.operators.retrieval import (INDEX_COLUMNS, VERSION_COLUMNS, Encoder
                                          index_chunks, newest_versions, upsert_index)
 from marquee.plans.storage import path_exists, remove_own_folder
 from marquee.session import scratch_path
+from marquee.sources.documents import read_documents
 
 INDEX_BUCKETS = 64
 
@@ -65,6 +68,21 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     remove_own_folder(spark, staging)
 
 
+def _swap_buckets(rows: DataFrame, touched: DataFrame, path: str) -> None:
+    """Let the ``touched`` buckets of the table hold exactly ``rows``; other buckets keep their files."""
+    spark, rows = rows.sparkSession, _bucketed(rows)
+    # Buckets that lost all of their files must still be rewritten (emptied).
+    emptied = [r[0] for r in touched.join(rows.select("filename_bucket").distinct(), "filename_bucket", "left_anti").collect()]
+    replace_partitions(rows, path, "filename_bucket")
+    for bucket in emptied:
+        (spark.createDataFrame([], rows.drop("filename_bucket").schema).write.mode("overwrite")
+         .parquet(f"{path}/filename_bucket={bucket}"))
+
+
+def _buckets_of(files: DataFrame) -> DataFrame:
+    return _bucketed(files.select("filename")).select("filename_bucket").distinct()
+
+
 def upsert_index_table(batch: DataFrame, path: str, encoder: Encoder | None = None,
                        replace: str = "file") -> DataFrame:
     """Re-index the files of ``batch`` into the index table at ``path``.
@@ -75,18 +93,53 @@ def upsert_index_table(batch: DataFrame, path: str, encoder: Encoder | None = No
     spark = batch.sparkSession
     if not path_exists(spark, path):
         return build_index_table(batch, path, encoder)
-    current = _bucketed(read_index(spark, path, with_versions=True))
-    touched = (batch.select(F.pmod(F.xxhash64("filename"), F.lit(INDEX_BUCKETS)).cast("int")
-                            .alias("filename_bucket")).distinct())
-    affected = current.join(touched, "filename_bucket", "left_semi").drop("filename_bucket")
-    merged = _bucketed(upsert_index(affected, batch, encoder, replace, mark_blank=True))
-    # Buckets whose files all became blank must still be rewritten (emptied).
-    emptied = touched.join(merged.select("filename_bucket").distinct(), "filename_bucket",
-                           "left_anti")
-    emptied_buckets = [row["filename_bucket"] for row in emptied.collect()]
-    empty_schema = current.drop("filename_bucket").schema
-    replace_partitions(merged, path, "filename_bucket")
-    for bucket in emptied_buckets:
-        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-         .parquet(f"{path}/filename_bucket={bucket}"))
+    touched = _buckets_of(batch)
+    affected = (_bucketed(read_index(spark, path, with_versions=True)).join(touched, "filename_bucket", "left_semi")
+                .drop("filename_bucket"))
+    _swap_buckets(upsert_index(affected, batch, encoder, replace, mark_blank=True), touched, path)
     return read_index(spark, path)
+
+
+# ---------------------------------------------------------------- folders
+
+def _file_digests(chunks: DataFrame, prefix: str) -> DataFrame:
+    """Number of chunks and a digest of all words for each file; equal digests mean equal words in order."""
+    parts = F.array_sort(F.collect_list(F.struct("chunk_index", F.sha2(F.col("document").cast("binary"), 256).alias("sha"))))
+    text = F.array_join(F.transform(parts, lambda c: c["sha"]), "")
+    return chunks.groupBy("filename").agg(F.count(F.lit(1)).cast("int").alias(f"{prefix}_chunks"),
+                                          F.sha2(text.cast("binary"), 256).alias(f"{prefix}_digest"))
+
+
+def sync_index_table(documents: DataFrame, path: str, encoder: Encoder | None = None) -> DataFrame:
+    """Bring the index in line with ``documents``, which hold every ``(filename, content, saved_at)`` there is.
+
+    New and changed files are indexed and those no longer present are dropped; unchanged ones, and
+    the buckets that hold nothing else, are left alone. Returns ``(filename, change, old_chunks,
+    new_chunks)`` for every file with chunks before or after, where ``change`` is added, removed,
+    replaced or unchanged. Blank documents have no chunks. Names are compared exactly and given once.
+    """
+    spark = documents.sparkSession
+    files = documents.select("filename", "content", F.lit(None).cast("bigint").alias("file_version_id"), "saved_at")
+    if not path_exists(spark, path):
+        write_index(index_chunks(files.limit(0), encoder), path)
+    index = read_index(spark, path, with_versions=True)
+    both = (_file_digests(index.filter("chunk_id is not null"), "old")
+            .join(_file_digests(index_chunks(files, encoder), "new"), "filename", "full"))
+    change = (F.when(F.col("old_chunks").isNull(), "added").when(F.col("new_chunks").isNull(), "removed")
+              .when(F.col("old_digest") == F.col("new_digest"), "unchanged").otherwise("replaced"))
+    report = scratch_path(spark, "index-changes")
+    both.select("filename", change.alias("change"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("old_chunks", "new_chunks"))
+                ).write.parquet(report)
+    changes = spark.read.parquet(report)
+    names = changes.filter("change <> 'unchanged'").select("filename")
+    if not names.isEmpty():
+        touched = _buckets_of(names)
+        kept = (_bucketed(index).join(touched, "filename_bucket", "left_semi").drop("filename_bucket")
+                .join(names, "filename", "left_anti"))
+        _swap_buckets(kept.unionByName(index_chunks(files.join(names, "filename", "left_semi"), encoder)), touched, path)
+    return changes
+
+
+def sync_folders(spark: SparkSession, folders: Sequence[str], path: str, encoder: Encoder | None = None) -> DataFrame:
+    """:func:`sync_index_table` with the files of document folders; a name should be in one folder only."""
+    return sync_index_table(read_documents(spark, folders), path, encoder)

@@ -6,6 +6,7 @@
   holds one key range;
 * :func:`resume_daily_backfill` finishes an interrupted daily backfill;
 * :func:`rerun_late_days` republishes days that received late rows;
+* :func:`restate_leaderboards` does so for every day and lists who moved;
 * :func:`publish_with_new_column` adds a column going forward.
 
 Rewrites are staged in a fresh folder first and swapped in with a dynamic
@@ -19,10 +20,11 @@ import datetime as dt
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import utc_day
+from marquee.functions.dates import MICROS_PER_DAY, utc_day
+from marquee.operators.changes import changed_entries, list_entries
 from marquee.operators.viewing import valid_duration
 from marquee.plans import reports
 from marquee.plans.publish import read_report_table, write_partition, write_partitions
@@ -58,9 +60,9 @@ def compact_partitions(spark: SparkSession, table_path: str, column: str, period
                        target_bytes: int = 128 * 1024 * 1024) -> dict[str, int]:
     """Rewrite each chosen partition into ``ceil(bytes / target_bytes)`` files or fewer.
 
-    Rows are spread by a hash salt in ``[0, files)`` per partition, so one task
-    writes each file and the rows themselves are untouched.  Returns the
-    planned file count per partition.
+    Rows are spread by a hash salt in ``[0, files)`` per partition when the final files
+    are written, so one task writes each file, however large it is, and the rows
+    themselves are untouched.  Returns the planned file count per partition.
     """
     chosen = _chosen(spark, table_path, column, periods)
     if not chosen:
@@ -73,9 +75,8 @@ def compact_partitions(spark: SparkSession, table_path: str, column: str, period
     rows = table.filter(F.col(column).cast("string").isin(*chosen))
     files = F.element_at(F.create_map(*[x for v, n in plan.items() for x in (F.lit(v), F.lit(n))]),
                          F.col(column).cast("string"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*table.columns), files))
-    _swap_in(salted.repartition(sum(plan.values()), column, "_salt").drop("_salt"),
-             table_path, column)
+    salt = F.pmod(F.xxhash64(*table.columns), files)
+    _swap_in(rows, table_path, column, lambda staged: staged.repartition(sum(plan.values()), F.col(column), salt))
     return plan
 
 
@@ -121,6 +122,13 @@ def weekly_with_distinct_viewers(sessions: DataFrame, catalog: DataFrame,
 _FIXED_DAILY = [c for c in reports.DAILY_COLUMNS if c != "pipeline_run_ts"]
 
 
+def _day_contents(df: DataFrame) -> dict[dt.date, tuple]:
+    """What each day of the daily table holds, but for the run time, as something to compare."""
+    rows = df.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"),
+                                      F.sum(F.pmod(F.xxhash64(*_FIXED_DAILY), F.lit(2_147_483_647))).alias("h"))
+    return {r["run_date"]: (r["n"], r["h"]) for r in rows.collect()}
+
+
 def resume_daily_backfill(profiles: DataFrame, sessions: DataFrame, start: dt.date,
                           end: dt.date, table_path: str, top_n: int = 10,
                           ties: str = "shared") -> list[dt.date]:
@@ -135,18 +143,14 @@ def resume_daily_backfill(profiles: DataFrame, sessions: DataFrame, start: dt.da
     fresh = reports.top_subscribers_periods(profiles, sessions, start, end, top_n, ties)
     fresh = fresh.persist()
     try:
-        def fingerprint(df: DataFrame) -> DataFrame:
-            return (df.groupBy("run_date").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum(F.pmod(F.xxhash64(*_FIXED_DAILY), F.lit(2_147_483_647))).alias("h")))
         existing_days = set(partition_folders(spark, table_path, "run_date"))
         if existing_days:
             held = read_report_table(spark, table_path).filter(
                 (F.col("run_date") >= F.lit(start)) & (F.col("run_date") <= F.lit(end)))
-            old = {r["run_date"]: (r["n"], r["h"]) for r in fingerprint(held).collect()}
+            old = _day_contents(held)
         else:
             old = {}
-        new = {r["run_date"]: (r["n"], r["h"]) for r in fingerprint(fresh).collect()}
+        new = _day_contents(fresh)
         days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         redo = [d for d in days if old.get(d) != new.get(d)]
         if redo:
@@ -181,3 +185,41 @@ def rerun_late_days(profiles: DataFrame, sessions: DataFrame, cutoff: dt.datetim
     finally:
         fresh.unpersist()
     return days, fresh
+
+
+def seen_by_scheduled_run(sessions: DataFrame, run_hour: int = 7) -> Column:
+    """Whether a row had arrived when the report of its UTC day ran, at ``run_hour`` the next morning."""
+    after_midnight = (24 + run_hour) * 3_600_000_000
+    return F.col("ingested_at") <= F.timestamp_micros(
+        F.unix_date(utc_day("session_start")).cast("bigint") * MICROS_PER_DAY + after_midnight)
+
+
+def restate_leaderboards(profiles: DataFrame, sessions: DataFrame, table_path: str, top_n: int = 10,
+                         run_hour: int = 7) -> DataFrame:
+    """Rerun the daily leaderboard where rows came in after its scheduled run, and tell what changed.
+
+    Only days with such rows are computed, and of these only days that turn out different are
+    written. Returns ``(run_date, subscriber_id, change, old_position, new_position, old_minutes,
+    new_minutes)`` for every subscriber whose first position or minutes differ from what was
+    published, with change entered, left or changed.
+    """
+    spark = profiles.sparkSession
+    late = sessions.filter(~seen_by_scheduled_run(sessions, run_hour) & valid_duration(True) & F.col("subscriber_id").isNotNull())
+    days = sorted(r[0] for r in late.select(utc_day("session_start")).distinct().collect())
+    chosen = F.col("run_date").isin(*days)
+    first, last = (days[0], days[-1]) if days else (dt.date(1970, 1, 1),) * 2
+    fresh = reports.top_subscribers_periods(profiles, sessions, first, last, top_n).filter(chosen).persist()
+    try:
+        published = read_report_table(spark, table_path, fresh.schema).filter(chosen)
+        entries = lambda df: list_entries(df.withColumnRenamed("total_watch_time_minutes", "minutes"),
+                                          ["run_date", "subscriber_id"], "row_num", ["minutes"])
+        found = scratch_path(spark, "restated")
+        changed_entries(entries(published), entries(fresh), ["run_date", "subscriber_id"]).write.parquet(found)
+        old, new = _day_contents(published), _day_contents(fresh)
+        stale = [d for d in days if old.get(d) != new.get(d)]
+        if stale:
+            write_partitions(fresh.filter(F.col("run_date").isin(*stale)), table_path, "run_date", stale,
+                             cluster_by="subscriber_id")
+    finally:
+        fresh.unpersist()
+    return spark.read.parquet(found)

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import warnings
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,29 +80,36 @@ def _file_count(rows: int, rows_per_file: int) -> int:
     return max(1, math.ceil(rows / rows_per_file))
 
 
+def counted_rows(df: DataFrame, column: str, value) -> int:
+    """Number of rows, all of which must belong to the period ``value``."""
+    rows, stray = df.agg(F.count(F.lit(1)), F.count_if(~F.col(column).eqNullSafe(F.lit(value)))).first()
+    if stray:
+        raise ValueError(f"rows outside {column}={partition_value(value)} refused")
+    return rows
+
+
 def write_partition(df: DataFrame, table_path: str, column: str, value,
                     cluster_by: str | None = None, rows: int | None = None,
                     rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Overwrite exactly the ``column=value`` period, also when ``df`` is empty.
 
-    Rows stamped with another period are rejected.  With ``cluster_by`` the
+    Rows stamped with another period are rejected; ``rows`` is their number when
+    :func:`counted_rows` has checked them before.  With ``cluster_by`` the
     period's files are range-partitioned and sorted by that key, so a key
     lookup touches few files.
     """
-    stray = df.filter(~F.col(column).eqNullSafe(F.lit(value))).limit(1).count()
-    if stray:
-        raise ValueError(f"rows outside {column}={partition_value(value)} refused")
-    payload = df
-    n_files = _file_count(rows if rows is not None else payload.count(), rows_per_file)
+    if rows is None:
+        rows = counted_rows(df, column, value)
+    n_files = _file_count(rows, rows_per_file)
+    if not rows:
+        df.limit(0).drop(column).write.mode("overwrite").parquet(partition_path(table_path, column, value))
+        return
     if cluster_by:
-        payload = payload.repartitionByRange(n_files, cluster_by).sortWithinPartitions(cluster_by)
+        df = df.repartitionByRange(n_files, cluster_by).sortWithinPartitions(cluster_by)
     else:
-        payload = payload.repartition(n_files)
-    if payload.isEmpty():
-        payload.drop(column).write.mode("overwrite").parquet(partition_path(table_path, column, value))
-    else:  # the old files go when the new ones are complete
-        (payload.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(table_path))
+        df = df.repartition(n_files)
+    # The old files go when the new ones are complete.
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table_path))
 
 
 def write_partitions(df: DataFrame, table_path: str, column: str, values: Sequence,
@@ -151,8 +160,10 @@ def schema_guard(df: DataFrame, table_path: str) -> None:
         return
     try:
         existing = spark.read.parquet(table_path).schema
-    except Exception:  # an empty table has no schema to protect
-        return
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a table without files has no schema to protect
+            return
+        raise
     theirs = sorted((f.name, f.dataType.simpleString()) for f in existing.fields)
     ours = sorted((f.name, f.dataType.simpleString()) for f in df.schema.fields)
     if theirs != ours:
@@ -183,7 +194,7 @@ def gated_publish(df: DataFrame, table_path: str, column: str, period,
     spark = df.sparkSession
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = cached.count()
+        rows = counted_rows(cached, column, period)
         results = gates(cached, rows) if gates else []
         failed = [g for g in results if g.blocking]
         if failed:
@@ -193,7 +204,9 @@ def gated_publish(df: DataFrame, table_path: str, column: str, period,
             schema_guard(cached, table_path)
         write_partition(cached, table_path, column, period, cluster_by=cluster_by, rows=rows)
         reconcile(spark, table_path, column, period, df.schema, rows)
-        warned = any(not g.passed for g in results)
+        warned = [g.name for g in results if not g.passed]
+        if warned:
+            warnings.warn(f"{column}={partition_value(period)} was written, but did not pass: {', '.join(warned)}")
         return PublishSummary(table_path, period, rows,
                               "success_with_warnings" if warned else "success", results)
     finally:

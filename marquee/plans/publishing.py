@@ -190,7 +190,8 @@ def backfill_monthly(profiles: DataFrame, sessions: DataFrame, catalog: DataFram
 
 
 def churn_written_reconciliation(profiles: DataFrame, sessions: DataFrame, run_date: dt.date,
-                                 table_path: str, threshold_days: int = 30) -> DataFrame:
+                                 table_path: str, threshold_days: int = 30,
+                                 table_name: str = "churn_inactive") -> DataFrame:
     """Publish one churn date, re-read only that partition and compare row counts.
 
     Returns one row (table_name, run_date, expected_rows, written_rows,
@@ -201,6 +202,6 @@ def churn_written_reconciliation(profiles: DataFrame, sessions: DataFrame, run_d
     summary = gated_publish(df, table_path, "run_date", run_date)
     written = read_partition(spark, table_path, "run_date", run_date, df.schema).count()
     return spark.createDataFrame(
-        [(table_path.rstrip("/").rsplit("/", 1)[-1], run_date, summary.rows_written, written, summary.rows_written == written)],
+        [(table_name, run_date, summary.rows_written, written, summary.rows_written == written)],
         "table_name string, run_date date, expected_rows bigint, written_rows bigint, "
         "passed boolean")

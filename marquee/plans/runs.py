@@ -90,8 +90,9 @@ PERIOD_COLUMN = {"churn_inactive": "run_date", "daily_top_subscribers": "run_dat
 CAPPED_BY = {"daily_top_subscribers": "row_num", "weekly_top_content": "view_count_rank"}
 
 
-def _report_rows(job: str, profiles, sessions, catalog, periods: list[dt.date],
-                 top_n: int | None) -> DataFrame:
+def period_rows(job: str, profiles, sessions, catalog, periods: list[dt.date],
+                top_n: int | None) -> DataFrame:
+    """Rows of one report for all ``periods``, computed together."""
     start, end = min(periods), max(periods)
     if job == "churn_inactive":
         return reports.churn_inactive_periods(profiles, sessions, start, end, dates=periods)
@@ -104,8 +105,8 @@ def _report_rows(job: str, profiles, sessions, catalog, periods: list[dt.date],
     return rows.filter(F.col(PERIOD_COLUMN[job]).isin(*periods))
 
 
-def _blocked_periods(job: str, rows: DataFrame, sessions: DataFrame, check_specs: DataFrame,
-                     periods: list[dt.date], present: set) -> set:
+def blocked_periods(job: str, rows: DataFrame, sessions: DataFrame, check_specs: DataFrame,
+                    periods: list[dt.date], present: set) -> set:
     """Periods whose blocking gate fails; ``present`` are those with rows."""
     spark = rows.sparkSession
     if job == "churn_inactive":
@@ -170,11 +171,11 @@ def _run_report(job: str, wanted: dict[tuple[str, dt.date], int | None], profile
     column = PERIOD_COLUMN[job]
     periods = sorted({p for _, p in wanted})
     top_n = None if None in wanted.values() else max(wanted.values())
-    rows = _report_rows(job, profiles, sessions, catalog, periods, top_n).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = period_rows(job, profiles, sessions, catalog, periods, top_n).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         present = {r[0] for r in rows.select(column).distinct().collect()}
-        blocked = _blocked_periods(job, rows, sessions, check_specs, periods, present)
+        blocked = blocked_periods(job, rows, sessions, check_specs, periods, present)
         for env in sorted({e for e, _ in wanted}):
             caps = {p: n for (e, p), n in wanted.items() if e == env}
             passing = sorted(set(caps) - blocked)

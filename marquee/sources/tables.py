@@ -24,8 +24,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
+def register_tables(spark: SparkSession, root: str, namespace: str, names: Iterable[str]) -> None:
+    """Make the tables below ``root`` readable as ``<namespace>.<name>``, creating the namespace.
+
+    Only their names enter the catalog; dropping one leaves its files.
+    """
+    spark.sql(f"create database if not exists {namespace}")
+    for name in names:
+        spark.catalog.createTable(f"{namespace}.{name}", path=f"{root.rstrip('/')}/{name}.parquet", source="parquet")
 
 
 def table_scan(spark: SparkSession, name: str, namespace: str | None = None,

@@ -158,12 +158,8 @@ def test_duplicate_keys(spark):
     assert [(r.k, r.row_count, r.distinct_versions) for r in got] == [(1, 3, 2), (None, 2, 1)]
 
 
-def test_document_scan_and_sql(spark, tmp_path):
-    from marquee.sources import document_scan, parameterized_sql
-    (tmp_path / "a_notebook.py").write_text("one two\nthree")
-    (tmp_path / "b.yml").write_text("x: 1")
-    docs = {r.filename: r.content for r in document_scan(spark, str(tmp_path)).collect()}
-    assert docs == {"a_notebook.py": "one two\nthree", "b.yml": "x: 1"}
+def test_sql_with_bound_values(spark):
+    from marquee.sources import parameterized_sql
     df = spark.createDataFrame([(1, D(2025, 1, 1)), (2, D(2025, 1, 9))], "k long, d date")
     out = parameterized_sql(spark, "SELECT k FROM t WHERE d >= :start", {"t": df},
                             {"start": D(2025, 1, 5)})

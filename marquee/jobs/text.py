@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.jobs.common import table, tables_root
 from marquee.operators import replies as rep
 from marquee.operators import retrieval as ret
+from marquee.operators.vector_index import approx_top_k_cosine
 from marquee.operators.vectors import eligible_vectors, top_k_cosine
 from marquee.plans.knowledge import build_index_table, read_index
 from marquee.session import checkpoint_root
@@ -111,6 +112,12 @@ def search_top_k_vectors(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     return top_k_cosine(vecs, vecs, k)
 
 
+def approx_nearest_vectors(spark: SparkSession, data_dir: str, k: int = 3, recall: float = 0.93) -> DataFrame:
+    """Nearly all of the top-k cosine neighbours of every stored vector, for less work."""
+    vecs = eligible_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return approx_top_k_cosine(vecs, vecs, k, recall)
+
+
 # ---------------------------------------------------------------- replies
 
 def agent_reply_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

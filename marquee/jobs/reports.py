@@ -20,7 +20,7 @@ from marquee.functions.dates import (day_range, mondays_in, month_starts_in, par
 from marquee.jobs.common import DataSpan, catalog, profiles, sessions, table, tables_root
 from marquee.operators.quality import evaluate_checks, load_check_specs, row_count_verdict
 from marquee.plans import publishing, reports
-from marquee.plans.publish import read_report_table
+from marquee.plans.publish import read_report_table, write_partitions
 from marquee.plans.storage import path_exists
 
 
@@ -80,6 +80,34 @@ def daily_top_subscribers_report(spark: SparkSession, data_dir: str,
     return written
 
 
+def daily_top_subscribers_by_plan(spark: SparkSession, data_dir: str, top_n: int = 10,
+                                  table_root: str | None = None) -> DataFrame:
+    """Publish each day's leaderboard within every plan, one partition for each day."""
+    s = sessions(spark, data_dir)
+    span = DataSpan(s)
+    path = report_table_path(spark, "daily_top_subscribers_by_plan", table_root)
+    rows = reports.top_subscribers_by_plan(profiles(spark, data_dir), s, span.first_utc_day, span.last_utc_day, top_n).persist()
+    try:
+        write_partitions(rows, path, "run_date", day_range(span.first_utc_day, span.last_utc_day), cluster_by="subscriber_id")
+    finally:
+        rows.unpersist()
+    return _read_range(spark, path, reports.PLAN_COLUMNS, "run_date", span.first_utc_day, span.last_utc_day)
+
+
+DAILY_TOP_SUBSCRIBERS_BY_PLAN_SQL = """
+WITH w AS (SELECT CAST(timezone('UTC', session_start) AS DATE) AS run_date, subscriber_id,
+                  CAST(SUM(duration_minutes) AS BIGINT) AS total_watch_time_minutes, COUNT(*) AS session_count
+           FROM viewing_sessions WHERE duration_minutes >= 0 GROUP BY 1, 2),
+     c AS (SELECT w.*, lower(p.subscription_plan) AS plan_key, p.name AS subscriber_name
+           FROM w JOIN subscriber_profiles p USING (subscriber_id))
+SELECT run_date, plan_key,
+  CAST(DENSE_RANK() OVER (PARTITION BY run_date, plan_key ORDER BY total_watch_time_minutes DESC) AS INTEGER) AS watch_time_rank,
+  CAST(ROW_NUMBER() OVER (PARTITION BY run_date, plan_key ORDER BY total_watch_time_minutes DESC, subscriber_id, subscriber_name NULLS LAST) AS INTEGER) AS row_num,
+  subscriber_id, subscriber_name, total_watch_time_minutes, session_count
+FROM c QUALIFY row_num <= 10
+"""
+
+
 def weekly_top_content_report(spark: SparkSession, data_dir: str,
                               execution_date: dt.date | str | None = None, top_n: int | None = None,
                               table_root: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.json import member_string
 from marquee.jobs.common import table, tables_root
 from marquee.operators import replies as rep
 from marquee.operators import retrieval as ret
+from marquee.operators.history import index_at, version_lifetimes
 from marquee.operators.vector_index import approx_top_k_cosine
 from marquee.operators.vectors import eligible_vectors, top_k_cosine
 from marquee.plans.knowledge import build_index_table, read_index
@@ -142,6 +144,15 @@ def analyst_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.analyst_specs(_extracted(spark, data_dir))
 
 
+def knowledge_base_at_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the chunk index held when each request was planned, and whether the file to build on was there."""
+    specs = rep.parsed_of(_extracted(spark, data_dir), "analyst").select(
+        "reply_id", "request_id", "replied_at", member_string(F.col("_v"), "existing_file").alias("existing_file"))
+    lifetimes = version_lifetimes(_files(spark, data_dir), table(spark, data_dir, "file_deletions"))
+    return index_at(specs, lifetimes, "replied_at", "existing_file").select(
+        "reply_id", "request_id", "replied_at", "indexed_files", "indexed_chunks", "existing_file", "file_version_id", "still_indexed")
+
+
 def build_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.build_results(_extracted(spark, data_dir))
 

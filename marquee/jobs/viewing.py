@@ -16,11 +16,13 @@ from marquee.functions.dates import days_since, month_start, utc_day, week_start
 from marquee.jobs.common import DataSpan, catalog, profiles, sessions, tables_root
 from marquee.operators.quality import duplicate_keys, null_profile
 from marquee.operators.ranking import rank_all
+from marquee.operators.related import related_titles
 from marquee.operators.viewing import (SESSION_COLUMNS, distinct_views_by_content,
                                        last_activity, not_null, valid_duration,
                                        watch_time_and_viewers_by_content,
                                        watch_time_by_subscriber)
 from marquee.plans import reports
+from marquee.plans.churn_risk import churn_risk
 
 # UTC calendar day of a TIMESTAMPTZ in DuckDB.
 _UTC_DAY = "CAST(timezone('UTC', session_start) AS DATE)"
@@ -482,3 +484,29 @@ ACTIVE_PREMIUM_COHORT_SQL = """
 SELECT subscriber_id, COUNT(*) AS cohort_rows FROM subscriber_profiles
 WHERE is_active = TRUE AND lower(subscription_plan) = 'premium' GROUP BY 1
 """
+
+
+def titles_watched_together(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """For each title, the ``top_n`` others whose audience overlaps most with its own."""
+    return related_titles(sessions(spark, data_dir), top_n)
+
+
+TITLES_WATCHED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT content_id, subscriber_id FROM viewing_sessions
+           WHERE content_id IS NOT NULL AND subscriber_id IS NOT NULL AND duration_minutes > 0),
+     n AS (SELECT content_id, COUNT(*) AS viewers FROM v GROUP BY 1),
+     p AS (SELECT a.content_id, b.content_id AS related_content_id, COUNT(*) AS shared_viewers
+           FROM v a JOIN v b ON a.subscriber_id = b.subscriber_id AND a.content_id <> b.content_id GROUP BY 1, 2),
+     s AS (SELECT p.*, shared_viewers / (x.viewers + y.viewers - shared_viewers) AS similarity
+           FROM p JOIN n x USING (content_id) JOIN n y ON y.content_id = related_content_id)
+SELECT content_id, CAST(ROW_NUMBER() OVER (PARTITION BY content_id
+         ORDER BY similarity DESC, shared_viewers DESC, related_content_id) AS INTEGER) AS position,
+  related_content_id, shared_viewers, similarity
+FROM s QUALIFY position <= 10
+"""
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 4, 30),
+                      horizon_days: int = 60) -> DataFrame:
+    """Chance of every current subscriber to churn in the days after ``cutoff``."""
+    return churn_risk(profiles(spark, data_dir), sessions(spark, data_dir), cutoff, horizon_days)

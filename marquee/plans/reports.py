@@ -32,6 +32,8 @@ CHURN_COLUMNS = ["subscriber_id", "subscription_plan", "churn_date", "last_watch
 DAILY_COLUMNS = ["run_date", "watch_time_rank", "row_num", "subscriber_id", "subscriber_name",
                  "subscription_plan", "total_watch_time_minutes", "session_count",
                  "pipeline_run_ts"]
+PLAN_COLUMNS = ["run_date", "plan_key", "watch_time_rank", "row_num", "subscriber_id", "subscriber_name",
+                "total_watch_time_minutes", "session_count"]
 WEEKLY_COLUMNS = ["content_id", "title", "genre", "content_type", "release_year", "view_count",
                   "view_count_rank", "row_num", "week_start_date"]
 MONTHLY_COLUMNS = ["month_start_date", "rank_position", "watch_time_dense_rank", "content_id",
@@ -157,6 +159,22 @@ def top_subscribers_periods(profiles: DataFrame, sessions: DataFrame, start: dt.
     return ranked.withColumn("pipeline_run_ts", run_timestamp(run_ts)).select(*DAILY_COLUMNS)
 
 
+def top_subscribers_by_plan(profiles: DataFrame, sessions: DataFrame, start: dt.date, end_inclusive: dt.date,
+                            top_n: int = 10) -> DataFrame:
+    """Leaderboards of every day within each plan, whose case does not matter; no plan is one of its own.
+
+    Every profile row of a subscriber stands in the list of its plan. Equal minutes go by
+    subscriber, then by name, those without one last.
+    """
+    valid = daily_valid_sessions(sessions, start, end_inclusive + dt.timedelta(days=1))
+    per_day = watch_time_by_subscriber(valid.withColumn("run_date", utc_day("session_start")), by=["run_date"])
+    candidates = per_day.join(_profile_fields(profiles), "subscriber_id").withColumn("plan_key", F.lower("subscription_plan"))
+    plan, minutes = Window.partitionBy("run_date", "plan_key"), F.desc("total_watch_time_minutes")
+    order = plan.orderBy(minutes, "subscriber_id", F.asc_nulls_last("subscriber_name"))
+    kept = candidates.withColumn("row_num", F.row_number().over(order)).filter(F.col("row_num") <= top_n)
+    return kept.withColumn("watch_time_rank", F.dense_rank().over(plan.orderBy(minutes))).select(*PLAN_COLUMNS)
+
+
 # ---------------------------------------------------------------- weekly
 
 def _catalog_fields(catalog: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ CASES = [
     (V.session_quarantine, V.SESSION_QUARANTINE_SQL),
     (V.dedupe_viewing_sessions, V.DEDUPE_VIEWING_SESSIONS_SQL),
     (V.active_premium_cohort, V.ACTIVE_PREMIUM_COHORT_SQL),
+    (V.titles_watched_together, V.TITLES_WATCHED_TOGETHER_SQL),
+    (R.daily_top_subscribers_by_plan, R.DAILY_TOP_SUBSCRIBERS_BY_PLAN_SQL),
     (R.churn_inactive_report, R.CHURN_INACTIVE_REPORT_SQL),
     (R.weekly_top_content_report, R.WEEKLY_TOP_CONTENT_REPORT_SQL),
     (R.monthly_report_period_stats, R.MONTHLY_REPORT_PERIOD_STATS_SQL),

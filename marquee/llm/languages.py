@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
 
 GRAM_BYTES = (2, 3, 4)
 BITS = 14                 # of a bucket number
-SAMPLE = 400              # texts of each language that centroids are made from at most
+SAMPLE = 400              # texts of each language that centroids are made from, about
 CENTROIDS = 4             # for each language
 PASSES = 8                # of the clustering
 FAR = 0.01                # share of a centroid's own texts that lie outside its reach
@@ -75,17 +75,16 @@ def cluster(rows: np.ndarray, most: int = CENTROIDS) -> tuple[np.ndarray, np.nda
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id") -> Centroids:
-    """Centroids from at most ``SAMPLE`` texts of each language, the first by a hash of their id.
+    """Centroids from about ``SAMPLE`` texts of each language, chosen by a hash of their id, or from all if fewer.
 
     Rows with a null text, language or id are passed over. Without any other row
     there are no centroids. Each language is clustered in a task of its own, and only
     centroids reach the caller.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (known.select("id", "lang").withColumn("place", F.row_number().over(first))
-              .filter(F.col("place") <= SAMPLE).select("id", "lang").distinct())
-    sample = known.join(chosen, ["id", "lang"])
+    share = known.groupBy("lang").agg((SAMPLE / F.count(F.lit(1))).alias("share"))
+    # One number for each language is less than the centroids that the caller gets.
+    sample = known.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def presence(batches):
         total, n = np.zeros(1 << BITS), 0

@@ -9,11 +9,13 @@ before the next length.
 The relation is cut into slices, each one row that holds many documents of one
 language: an array of phrase numbers in their order, with a 0 wherever a piece ends or
 no frequent phrase begins. Slices count their own phrases first, so a group has at most
-one row for each slice, however common it is.
+one row for each slice, however common it is. Relations are bucketed by slice, so that a
+merge sends out the frequent phrases only and leaves the occurrences where they are.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,6 +140,14 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _bucketed(df: DataFrame) -> tuple[str, DataFrame]:
+    """Name and rows of a table of slices, one bucket for each task that will merge them."""
+    spark, name = df.sparkSession, f"occurrences_{uuid.uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "slice").option("compression", "zstd")
+     .option("path", scratch_path(spark, "occurrences")).saveAsTable(name))
+    return name, spark.table(name)
+
+
 def _frequent(groups: DataFrame, key: list[str], min_count: int) -> DataFrame:
     """The rows of groups that reach ``min_count`` over all slices, with that count as ``n`` and an id."""
     total = F.sum("count").over(Window.partitionBy(*key))
@@ -158,8 +168,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     empty, null languages ``und``. Phrases are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    slices = _stored(texts.mapInArrow(_word_slices, WORD_SLICES))
-    totals = slices.groupBy("lang").agg(F.sum("total").alias("total"))
+    table, slices = _bucketed(texts.mapInArrow(_word_slices, WORD_SLICES))
+    totals = _stored(slices.groupBy("lang").agg(F.sum("total").alias("total")))
     words = slices.select("slice", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "slice", "lang", (F.col("at") + 1).alias("phrase"), F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     found = _frequent(words, ["lang", "word"], min_count)
@@ -168,9 +178,11 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                     .distinct())
     levels = [named]
     for size in range(2, longest + 1):
-        slices = _stored(slices.select("slice", "phrases").groupBy("slice")
-                         .cogroup(found.select("slice", "phrase", "id").groupBy("slice"))
-                         .applyInArrow(_extend, PHRASE_SLICES))
+        before = table
+        table, slices = _bucketed(slices.select("slice", "phrases").groupBy("slice")
+                                  .cogroup(found.select("slice", "phrase", "id").groupBy("slice"))
+                                  .applyInArrow(_extend, PHRASE_SLICES))
+        docs.sparkSession.sql(f"drop table {before}")     # its files stay, as it has a path of its own
         groups = slices.drop("phrases").mapInArrow(_groups, "slice bigint, phrase int, first bigint, second bigint, count int")
         found = _frequent(groups, ["first", "second"], min_count)
         head = named.select("lang", F.col("phrase").alias("head"), F.col("id").alias("first"))
@@ -179,6 +191,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                         .select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), F.lit(size).alias("size"),
                                 "n", "id", "first", "second"))
         levels.append(named)
+    docs.sparkSession.sql(f"drop table {table}")
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import scratch_path
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` from a table in the shared checkpoint folder: computed once, and safe from lost executors."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends do not matter. ``component`` is some node of the component, the same
     for all of its members. An edge table without usable rows gives no rows.
     """
-    checkpoint_root(edges.sparkSession)
     a, b = edges.columns
     ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-    live = edges.filter(F.col(a) != F.col(b)).select(*ordered(a, b)).distinct().checkpoint()
+    live = stored(edges.filter(F.col(a) != F.col(b)).select(*ordered(a, b)).distinct())
     merges, turn = [], 0
     while not live.isEmpty():
         order = lambda c: F.struct(F.xxhash64(c, F.lit(turn // 3)).alias("rank"), F.col(c).alias("id"))
         best = live.union(live.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("best"))
-        merged = best.select(F.col("a").alias("node"),
-                             F.least("best", order("a"))["id"].alias("into")).checkpoint()
+        merged = stored(best.select(F.col("a").alias("node"), F.least("best", order("a"))["id"].alias("into")))
         merges.append(merged)
-        live = (live.join(merged.toDF("a", "to_a"), "a").join(merged.toDF("b", "to_b"), "b")
-                .filter("to_a <> to_b").select(*ordered("to_a", "to_b")).distinct().checkpoint())
+        live = stored(live.join(merged.toDF("a", "to_a"), "a").join(merged.toDF("b", "to_b"), "b")
+                      .filter("to_a <> to_b").select(*ordered("to_a", "to_b")).distinct())
         turn += 1
     if not merges:
         return live.toDF("node", "component")

@@ -50,6 +50,25 @@ def test_near_copies_match_comparing_all_pairs(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_close_pairs_among_texts_of_one_template(spark):
+    rng = random.Random(12)
+    template = words(rng, 300)
+    rows = []
+    for pair in range(1000):  # texts of a template are 0.73 alike, the two of a pair 0.83
+        shared, at = words(rng, 10), rng.sample(range(300), 100)
+        for _ in range(2):
+            text = list(template)
+            for k, place in enumerate(at[:10] + rng.sample(at[10:], 14)):
+                text[place] = shared[k] if k < 10 else f"own{rng.randrange(10**9)}"
+            rows.append((len(rows), " ".join(text)))
+    sets = [set(t.split()) for _, t in rows]
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    close = [p for p in range(1000) if alike(2 * p, 2 * p + 1) >= 0.8]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, DOCS), shingle_words=1).collect()}
+    found = sum(got[2 * p] == got[2 * p + 1] for p in close)
+    assert found >= 0.99 * len(close) > 0
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", None), (2, "A b\nc d e f", "y")]
     docs = spark.createDataFrame(rows, DOCS + ", sketch string").withColumnRenamed("sketch", "group")

@@ -2,8 +2,8 @@
 
 A rule names a host, which stands for its subdomains too, and the beginning of a
 path; the longest fitting rule decides. A page without a rule takes the decision
-of its aliases: pages tied to it by redirects or canonical links, over any number
-of steps. An allowed alias outweighs blocked ones.
+of its aliases: addresses tied to it by redirects or canonical links, over any number
+of steps, also those without a page of their own. An allowed alias outweighs blocked ones.
 """
 
 from __future__ import annotations
@@ -96,7 +96,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
         return judged.select(*names, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     groups = connected_components(links.select(_address(F.col("from_url")), _address(F.col("to_url"))).toDF("a", "b"))
     judged = judged.withColumn("_address", _address(url)).join(groups.toDF("_address", "_group"), "_address", "left")
-    told = (judged.filter("verdict is not null and _group is not null").groupBy("_group")
+    # Every linked address is judged, whether or not it has a page here.
+    linked = judge_urls(groups.select(F.concat(F.lit("http://"), "node").alias("url"), "component"), rules)
+    told = (linked.filter("rule is not null").groupBy(F.col("component").alias("_group"))
             .agg(F.min("verdict").alias("_alias")))  # "allow" comes before "block"
     return judged.join(told, "_group", "left").select(
         *names, F.coalesce("verdict", "_alias", F.lit("allow")).alias("verdict"))

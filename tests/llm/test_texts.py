@@ -100,7 +100,8 @@ def test_url_rules_and_aliases(spark):
         (8, "http://z.net/1", canonical.format("http://x.com/de/")),
         (9, "http://z.net/2", '<meta http-equiv=refresh content="0; url=//z.net/1">'),
         (10, "http://q.net/1", canonical.format("https://b.org/")), (11, "http://q.net/2", canonical.format("/1")),
-        (12, "https://x.com/de/", None), (13, "https://b.org/", None)], "page_id bigint, url string, html string")
+        (12, "https://x.com/de/", None), (13, "https://b.org/", None),
+        (14, "http://z.net/3", canonical.format("http://Y.com/de/gone?x"))], "page_id bigint, url string, html string")
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block"),
                                    ("com", "/de/", "allow")][:3], "h string, p string, v string")
     rows = judge_urls(pages.withColumn("host", F.lit(0)), rules, page_links(pages)).collect()
@@ -110,6 +111,7 @@ def test_url_rules_and_aliases(spark):
     assert got[3] == ("x.com", "/de", None, "allow") and got[4][2:] == ("com/de/", "block")
     assert got[5] == got[6] == ("", "", None, "allow") and got[7][2:] == (None, "allow")
     assert got[8][2:] == got[9][2:] == (None, "block")
+    assert got[14][2:] == (None, "block")  # by an address that has no page
     assert got[10][2:] == got[11][2:] == (None, "allow")
     assert judge_urls(pages.limit(0), rules, page_links(pages.limit(0))).count() == 0
 

@@ -1,11 +1,11 @@
 """Credentials in texts: known patterns, and formats learned from examples.
 
 The patterns find assigned secrets, access keys and long hexadecimal strings.
-From labelled credentials the operator also infers a grammar: all examples form a
-prefix tree over character classes, states whose next-symbol statistics do not
-differ significantly are merged, and what remains is a probabilistic automaton.
-Other long tokens that the automaton explains far better than it is explained by
-ordinary words are reported as ``format``.
+The credentials that each pattern labels also teach a grammar: they form a prefix
+tree over character classes, states that go on and end alike are merged, and what
+remains is a probabilistic automaton. Every long token is then scored by these
+automata. Tokens that one of them explains far better than ordinary words are
+reported as ``format``, whether a pattern knows them or not.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.components import stored
 from marquee.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "format")
@@ -26,12 +27,12 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")  # every secret has one of these
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")  # tokens judged by their format
 
-FIT_DOCS = 20_000    # documents, by a hash of the id, searched for examples; all are scanned
-FIT_EXAMPLES = 1000  # labelled credentials, and ordinary tokens, that the automaton learns from at most
-MIN_FORMAT = 16      # characters of a token judged by its format
+FIT_EXAMPLES = 1000  # distinct credentials of each pattern, and ordinary tokens, learned from at most
 MIN_GAIN = 0.7       # log-likelihood over ordinary tokens, for each character
 ALPHA = 0.01         # significance at which two states count as different
+END = ""             # stands for the end of a token among its character classes
 
 _CLASS = {**{c: "0" for c in "0123456789"}, **{c: "a" for c in "abcdef"}, **{c: "g" for c in "ghijklmnopqrstuvwxyz"},
           **{c: "A" for c in "ABCDEF"}, **{c: "G" for c in "GHIJKLMNOPQRSTUVWXYZ"}}
@@ -48,67 +49,85 @@ class Automaton(NamedTuple):
     ordinary: dict[str, float]
 
 
-def _compatible(a: dict, b: dict) -> bool:
-    """Hoeffding's bound on the difference of two states' next-symbol shares."""
-    n, m = sum(a.values()), sum(b.values())
-    if not n or not m:
+class _Tree:
+    """Prefix tree of class strings, whose states are merged step by step."""
+
+    def __init__(self, tokens: list[str]):
+        self.counts, self.edges = [Counter()], [{}]
+        for token in tokens:
+            at = 0
+            for c in _classes(token):
+                self.counts[at][c] += 1
+                if c not in self.edges[at]:
+                    self.edges[at][c] = len(self.edges)
+                    self.counts.append(Counter())
+                    self.edges.append({})
+                at = self.edges[at][c]
+            self.counts[at][END] += 1
+
+    def compatible(self, a: int, b: int) -> bool:
+        """Whether two states, and those that follow both, go on and end alike by Hoeffding's bound."""
+        work = [(a, b)]
+        while work:
+            a, b = work.pop()
+            n, m = self.counts[a].total(), self.counts[b].total()
+            bound = math.sqrt(0.5 * math.log(2 / ALPHA)) * (n ** -0.5 + m ** -0.5)
+            if any(abs(self.counts[a][k] / n - self.counts[b][k] / m) > bound for k in {*self.counts[a], *self.counts[b]}):
+                return False
+            work += [(self.edges[a][c], self.edges[b][c]) for c in self.edges[a].keys() & self.edges[b].keys()]
         return True
-    bound = math.sqrt(0.5 * math.log(2 / ALPHA)) * (n ** -0.5 + m ** -0.5)
-    return all(abs(a.get(k, 0) / n - b.get(k, 0) / m) <= bound for k in {*a, *b})
 
+    def overlap(self, a: int, b: int) -> float:
+        """Share of what follows that two states have in common."""
+        n, m = self.counts[a].total(), self.counts[b].total()
+        return sum(min(self.counts[a][k] / n, x / m) for k, x in self.counts[b].items())
 
-def learn_format(credentials: list[str], ordinary: list[str]) -> Automaton | None:
-    """Merge the prefix tree of ``credentials`` into an automaton; None without examples."""
-    if not credentials:
-        return None
-    counts, edges = [Counter()], [{}]
-    for token in credentials:
-        at = 0
-        for c in _classes(token):
-            counts[at][c] += 1
-            if c not in edges[at]:
-                edges[at][c] = len(edges)
-                counts.append(Counter())
-                edges.append({})
-            at = edges[at][c]
-
-    def fold(into: int, other: int) -> None:
+    def fold(self, into: int, other: int) -> None:
+        """Add a branch of the tree to a state and the states after it."""
         work = [(into, other)]
         while work:
             a, b = work.pop()
-            counts[a].update(counts[b])
-            for c, child in edges[b].items():
-                if c not in edges[a]:
-                    edges[a][c] = child
-                elif edges[a][c] != child:
-                    work.append((edges[a][c], child))
-
-    kept, waiting = [0], [(0, c) for c in sorted(edges[0])]
-    while waiting:
-        parent, c = waiting.pop(0)
-        child = edges[parent][c]
-        if child in kept:
-            continue
-        same = next((k for k in kept if _compatible(counts[k], counts[child])), None)
+            self.counts[a].update(self.counts[b])
+            for c, child in self.edges[b].items():
+                if c in self.edges[a]:
+                    work.append((self.edges[a][c], child))
+                else:
+                    self.edges[a][c] = child
+
+
+def learn_format(credentials: list[str], ordinary: list[str]) -> Automaton | None:
+    """Merge the prefix tree of ``credentials`` into an automaton; None without examples.
+
+    The branch with most examples comes next. It joins the settled state that it
+    resembles most, or becomes a settled state itself when it differs from all.
+    """
+    if not credentials:
+        return None
+    tree, settled = _Tree(credentials), {0: 0}
+    while True:
+        open_branches = [(-tree.counts[child].total(), place, c, state) for state, place in settled.items()
+                         for c, child in tree.edges[state].items() if child not in settled]
+        if not open_branches:
+            break
+        *_, c, state = min(open_branches)
+        child = tree.edges[state][c]
+        alike = [(tree.overlap(k, child), place, k) for k, place in settled.items()]
+        same = next((k for share, _, k in sorted(alike, reverse=True) if share > 0 and tree.compatible(k, child)), None)
         if same is None:
-            kept.append(child)
-            waiting += [(child, x) for x in sorted(edges[child])]
+            settled[child] = len(settled)
         else:
-            edges[parent][c] = same
-            before = set(edges[same])
-            fold(same, child)
-            waiting += [(same, x) for x in sorted(set(edges[same]) - before)]
-    place = {k: i for i, k in enumerate(kept)}
-    states = [{c: (place[edges[k][c]], math.log(n / sum(counts[k].values())))
-               for c, n in counts[k].items() if edges[k].get(c) in place} for k in kept]
-    usual = Counter("0aAgG") + Counter("".join(map(_classes, ordinary)))
+            tree.edges[state][c] = same
+            tree.fold(same, child)
+    states = [{c: (settled[tree.edges[k].get(c, k)], math.log(n / tree.counts[k].total()))
+               for c, n in tree.counts[k].items()} for k in settled]
+    usual = Counter("0aAgG") + Counter([END]) + Counter(c for token in ordinary for c in [*_classes(token), END])
     return Automaton(states, {c: math.log(n / usual.total()) for c, n in usual.items()})
 
 
 def format_gain(automaton: Automaton, token: str) -> float:
     """Log-likelihood of the token's format over that of ordinary tokens, for each character."""
     at, gain = 0, 0.0
-    for c in _classes(token):
+    for c in [*_classes(token), END]:
         step = automaton.states[at].get(c)
         if step is None:
             return -math.inf
@@ -130,42 +149,52 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def find_secrets(text: str | None, automaton: Automaton | None) -> list[tuple[str, int, int]]:
-    """All spans by start, then kind; format spans never overlap the others."""
+def find_secrets(text: str | None, formats: list[Automaton]) -> list[tuple[str, int, int]]:
+    """All spans by start, then kind. A ``format`` span is the credential alone and may lie in another span."""
     text = text or ""
     found = known_spans(text)
-    if automaton:
-        taken = [(a, b) for _, a, b in found]
-        found += [("format", *m.span()) for m in TOKEN.finditer(text)
-                  if len(m[0]) >= MIN_FORMAT and format_gain(automaton, m[0]) >= MIN_GAIN
-                  and not any(a < m.end() and m.start() < b for a, b in taken)]
+    if formats:
+        found += [("format", *m.span()) for m in CANDIDATE.finditer(text)
+                  if any(format_gain(f, m[0]) >= MIN_GAIN for f in formats)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def learn_from_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Automaton | None:
-    """Learn from the credentials that the fixed patterns label in a part of the documents."""
-    part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 + docs.count() // FIT_DOCS)) == 0
-
-    @F.pandas_udf("array<struct<secret: boolean, token: string>>")
+def labelled_tokens(text: str | None) -> set[tuple[str, str]]:
+    """``(pattern, token)`` of the long tokens in known credentials, and one other token as ``ordinary``."""
+    text = text or ""
+    spans = known_spans(text)
+    found, usual = set(), None
+    for m in CANDIDATE.finditer(text):
+        kinds = {kind for kind, a, b in spans if a < m.end() and m.start() < b}
+        found |= {(kind, m[0]) for kind in kinds}
+        usual = usual if kinds or usual else m[0]
+    return found | ({("ordinary", usual)} if usual else set())
+
+
+def learn_from_documents(docs: DataFrame, text_col: str = "text") -> list[Automaton]:
+    """One automaton for each fixed pattern, learned from what it labels in all documents.
+
+    Of the distinct tokens of a pattern, ``FIT_EXAMPLES`` are learned from at most,
+    those that come first by a hash.
+    """
+    @F.pandas_udf("array<struct<kind: string, token: string>>")
     def examples(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> list[dict]:
-            text = text or ""
-            spans = known_spans(text)
-            secret = {m[2] for m in ASSIGN.finditer(text) if len(m[2]) >= 12}
-            secret |= {text[a:b] for kind, a, b in spans if kind != "assign"}
-            usual = next((m[0] for m in TOKEN.finditer(text) if not any(a < m.end() and m.start() < b for _, a, b in spans)), None)
-            return [{"secret": True, "token": t} for t in secret] + [{"secret": False, "token": usual}] * (usual is not None)
-        return texts.map(of, na_action=None)
-
-    tokens = docs.filter(part).select(F.inline(examples(F.col(text_col)))).distinct()
-    first = lambda secret: [r["token"] for r in tokens.filter(F.col("secret") == secret)
-                            .orderBy(F.xxhash64("token"), "token").limit(FIT_EXAMPLES).collect()]
-    return learn_format(first(True), first(False))
-
-
-def with_secrets(docs: DataFrame, automaton: Automaton | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``, an array of ``(kind, start, end)``; empty for null and clean texts."""
-    sent = docs.sparkSession.sparkContext.broadcast(automaton)
+        return pd.Series([[{"kind": k, "token": t} for k, t in labelled_tokens(text)] for text in texts])
+
+    tokens = stored(docs.select(F.inline(examples(F.col(text_col)))).distinct())
+    first = {kind: [r["token"] for r in tokens.filter(F.col("kind") == kind)
+                    .orderBy(F.xxhash64("token"), "token").limit(FIT_EXAMPLES).collect()]
+             for kind in (*KINDS[:3], "ordinary")}
+    ordinary = first.pop("ordinary")
+    return [learn_format(found, ordinary) for found in first.values() if found]
+
+
+def with_secrets(docs: DataFrame, formats: list[Automaton], text_col: str = "text") -> DataFrame:
+    """``docs`` with ``secrets``, an array of ``(kind, start, end)``; empty for null and clean texts.
+
+    A column that is already named ``secrets`` is replaced.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(formats)
 
     @F.pandas_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def scan(texts: pd.Series) -> pd.Series:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm import quality
 from marquee.llm.chat_format import format_conversations, read_turns
-from marquee.llm.credentials import find_secrets, learn_format, with_secrets
+from marquee.llm.credentials import (ACCESS, ASSIGN, HEX, find_secrets, known_spans, learn_format, learn_from_documents,
+                                     with_secrets)
 from marquee.llm.decontamination import _items, benchmark_leaks, common_words, latent_space
 from marquee.llm.fingerprints import build_lexicon, likeness, with_fingerprint
 from marquee.llm.mixing import mix_sources, slot_table
@@ -148,17 +149,47 @@ def test_secrets_by_pattern_and_by_learned_format(spark):
     rng = random.Random(2)
     # Invented credentials in a format of their own.
     key = lambda: "".join(rng.choice("ABCDEFGHIJKLMNOP") for _ in range(4)) + "-" + "".join(rng.choice("0123456789") for _ in range(14))
-    grammar = learn_format([key() for _ in range(200)], ["internationalisation", "counterrevolutionary"])
+    grammar = [learn_format([key() for _ in range(200)], ["internationalisation", "counterrevolutionary"])]
     text = f'é Token = "{"ab12" * 4}" AKIA{"Z" * 14} token: secret: abcdefghijklmnop {key()} characteristically'
     spans = find_secrets(text, grammar)
     assert [k for k, *_ in spans] == ["assign", "hex", "access", "format"]
     assert text[slice(*spans[0][1:])] == f'Token = "{"ab12" * 4}'
-    assert find_secrets(None, None) == find_secrets("", grammar) == []
+    assert find_secrets(None, []) == find_secrets("", grammar) == []
     assert learn_format([], []) is None
-    rows = with_secrets(spark.createDataFrame([(None, 1), (text, 2)], "text string, secrets int"), None).collect()
+    rows = with_secrets(spark.createDataFrame([(None, 1), (text, 2)], "text string, secrets int"), []).collect()
     assert [len(r.secrets) for r in rows] == [0, 3]
 
 
+def test_formats_of_labelled_credentials_are_found_without_a_label(spark):
+    rng = random.Random(6)
+    # Invented credentials: one format of letters and digits, one of hexadecimal digits.
+    key = lambda: "xk_" + "".join(rng.choices("GHKPQRSTghkpqrst0123456789", k=30))
+    digits = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    word = lambda: "".join(rng.choices(["tion", "heit", "ment", "ing", "er", "an"], k=rng.randint(2, 8)))
+    prose = lambda: " ".join(word() for _ in range(60))
+    rows = [(i, f"{prose()} password={key() if i % 2 else digits()} {prose()}.") for i in range(160)]
+    bare = {1000 + i: key() for i in range(60)}
+    rows += [(i, f"{prose()} {k}. {prose()}") for i, k in bare.items()] + [(i, prose()) for i in range(2000, 2200)]
+    docs = spark.createDataFrame(rows + [(-1, None), (-2, "")], "doc_id int, text string")
+    formats = learn_from_documents(docs)
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.secrets if s.kind == "format"]
+             for r in with_secrets(docs, formats).collect()}
+    assert sum(found[i] == [k] for i, k in bare.items()) >= 57
+    assert not any(found[i] for i in (-1, -2, *range(2000, 2200)))
+    assert learn_from_documents(docs.limit(0)) == [] == learn_from_documents(docs.filter("doc_id >= 2000"))
+
+
+def test_known_credentials_equal_a_plain_search():
+    rng = random.Random(7)
+    parts = ["token", "API_KEY", "apikey", '"', "'", " ", ":", "=", "AKIA", "Z9" * 7, "ab12" * 4, "f" * 15, "é", "/", ".", "\n", "secret"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=12))
+        plain = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        plain += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
+        plain += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 16]
+        assert sorted(known_spans(text)) == sorted(plain)
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(4)
     text = lambda: " ".join(f"t{int(2000 * rng.random() ** 2)}" for _ in range(200))

@@ -8,6 +8,7 @@ benchmark. ``run`` applies them, writing and rereading the documents in between.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import without_leaks
 from marquee.llm.mixing import mix_sources
@@ -23,7 +24,8 @@ MIN_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     net = learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return with_quality(docs, net, score_col="_score").filter(f"_score >= {MIN_QUALITY}").drop("_score")
+    scored = with_quality(docs.select(F.struct("*").alias("row"), "text"), net)
+    return scored.filter(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,12 +38,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     copies = near_duplicate_groups(docs.select("doc_id", "text")).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without_leaks(docs, read_table(spark, data_dir, "benchmark")).select(*docs.columns)
+    return without_leaks(docs, read_table(spark, data_dir, "benchmark")).select(*(f"`{c}`" for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -95,28 +95,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     docs = docs.drop("mix_slot", "mix_offset")
     buckets = 1 + docs.count() // BUCKET_DOCS
     # Number the documents of a source bucket by bucket, so that no task holds a whole source.
+    # The caller's columns travel as one, so their names cannot clash with those used here.
     hashed = F.xxhash64(F.col(id_col))
-    rows = docs.withColumns({"_hash": hashed, "_bucket": F.pmod(F.shiftright(hashed, 20), F.lit(buckets))})
-    sizes = rows.groupBy(F.col(source_col).alias("_source"), "_bucket").agg(F.count("*").alias("_n"))
-    before = W.partitionBy("_source").orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       hashed.alias("hash"), F.pmod(F.shiftright(hashed, 20), F.lit(buckets)).alias("bucket"))
+    before = W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
+    sizes = rows.groupBy("source", "bucket").agg(F.count("*").alias("n")).select(
+        "source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     slots = slot_table(weights).checkpoint()
-    shares = slots.select(F.col("source").alias("_source"), "share", "slots").distinct()
-    places = sizes.join(shares, sizes["_source"].eqNullSafe(shares["_source"]), "left").select(
-        sizes["_source"], F.col("_bucket").alias("_b"), "_before", "share", "slots")
-    own = W.partitionBy(source_col, "_bucket").orderBy("_hash", id_col)
-    rows = rows.withColumn("_rank", F.row_number().over(own) - 1)
+    shares = slots.select(F.col("source").alias("mixed"), "share", "slots").distinct()
+    places = sizes.join(shares, F.col("source").eqNullSafe(F.col("mixed")), "left").select(
+        F.col("source").alias("from_source"), F.col("bucket").alias("from_bucket"), "before", "share", "slots")
+    own = W.partitionBy("source", "bucket").orderBy("hash", "id")
+    rows = rows.withColumn("rank", F.row_number().over(own) - 1)
     rows = rows.join(F.broadcast(places) if buckets <= 1000 else places,
-                     F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b")))
-    at = F.col("_before") + F.col("_rank")
+                     F.col("source").eqNullSafe(F.col("from_source")) & (F.col("bucket") == F.col("from_bucket")))
+    at = F.col("before") + F.col("rank")
     block = F.floor(at / block_docs)
-    rows = rows.withColumns({"mix_offset": at % block_docs, "_round": F.floor(block / F.col("share")),
-                             "_j": block % F.col("share")}).drop("_source")
-    slots = slots.select(F.col("source").alias("_source"), F.col("j").alias("_slot_j"), "slot")
-    return (rows.join(F.broadcast(slots), F.col(source_col).eqNullSafe(F.col("_source"))
-                      & (F.col("_j") == F.col("_slot_j")), "left")
-            .withColumn("mix_slot", F.col("_round") * F.col("slots") + F.col("slot"))
-            .select(*docs.columns, "mix_slot", "mix_offset"))
+    rows = rows.select("row", "source", "slots", (at % block_docs).alias("mix_offset"),
+                       F.floor(block / F.col("share")).alias("period"), (block % F.col("share")).alias("j"))
+    slots = slots.select(F.col("source").alias("slot_source"), F.col("j").alias("slot_j"), "slot")
+    return (rows.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("slot_source"))
+                      & (F.col("j") == F.col("slot_j")), "left")
+            .select("row.*", (F.col("period") * F.col("slots") + F.col("slot")).alias("mix_slot"), "mix_offset"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

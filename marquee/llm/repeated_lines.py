@@ -233,9 +233,10 @@ def drop_repeated_lines(index: LineIndex, docs: DataFrame, id_col: str = "doc_id
     """
     rows = _maybe_repeated(index, _holders(docs, id_col, text_col, index.min_chars))
     marks = (rows.join(index.repeats, ["k1", "k2"]).filter(F.col("id") < F.col("last"))
-             .groupBy("id").agg(F.collect_set(F.struct("k1", "k2")).alias("_marks")))
+             .groupBy("id").agg(F.collect_set(F.struct("k1", "k2")).alias("marks")))
     docs = docs.drop("n_lines", "n_dropped")
-    marked = docs.join(marks.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    # The caller's columns travel as one, so their names cannot clash with those used here.
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(marks, "id", "left")
     min_chars = index.min_chars
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
@@ -251,9 +252,9 @@ def drop_repeated_lines(index: LineIndex, docs: DataFrame, id_col: str = "doc_id
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    result = marked.withColumn("_cut", cut(F.col(text_col), F.col("_marks")))
-    return result.select(*(F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns),
-                         "_cut.n_lines", "_cut.n_dropped")
+    result = marked.select("row", cut("text", "marks").alias("cut"))
+    return result.select(*(F.col("cut.text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns),
+                         "cut.n_lines", "cut.n_dropped")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
     without a judged alias are allowed, null and malformed URLs among them. Columns
     named like the new ones are replaced, others pass through.
     """
-    pages = pages.drop("host", "path", "rule", "verdict")
+    # The caller's columns travel as one, so their names cannot clash with those used here.
     url = F.col(url_col)
-    judged = pages.withColumns({"host": url_host(url), "path": url_path(url)})
+    judged = pages.drop("host", "path", "rule", "verdict").select(
+        F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"), _address(url).alias("address"))
     # Rules by host: few rows for each of the distinct hosts, whatever the number of pages.
     parts = F.split("host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(parts)),
@@ -87,21 +88,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
            .withColumn("rule", F.concat("rule_host", "rule_path"))
            .groupBy("host").agg(F.collect_list(F.struct(
                F.length("rule").alias("size"), (F.col("rule_verdict") == "allow").alias("allow"), "rule",
-               "rule_path", "rule_verdict")).alias("_rules")))
+               "rule_path", "rule_verdict")).alias("rules")))
     judged = judged.join(own, "host", "left").withColumn(
-        "_best", F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["rule_path"]))))
-    judged = judged.withColumns({"rule": F.col("_best.rule"), "verdict": F.col("_best.rule_verdict")})
-    names = [*pages.columns, "host", "path", "rule"]
+        "best", F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["rule_path"]))))
+    judged = judged.withColumns({"rule": F.col("best.rule"), "verdict": F.col("best.rule_verdict")})
+    names = ["row.*", "host", "path", "rule"]
     if links is None:
         return judged.select(*names, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     groups = connected_components(links.select(_address(F.col("from_url")), _address(F.col("to_url"))).toDF("a", "b"))
-    judged = judged.withColumn("_address", _address(url)).join(groups.toDF("_address", "_group"), "_address", "left")
+    judged = judged.join(groups.toDF("address", "component"), "address", "left")
     # Every linked address is judged, whether or not it has a page here.
     linked = judge_urls(groups.select(F.concat(F.lit("http://"), "node").alias("url"), "component"), rules)
-    told = (linked.filter("rule is not null").groupBy(F.col("component").alias("_group"))
-            .agg(F.min("verdict").alias("_alias")))  # "allow" comes before "block"
-    return judged.join(told, "_group", "left").select(
-        *names, F.coalesce("verdict", "_alias", F.lit("allow")).alias("verdict"))
+    told = (linked.filter("rule is not null").groupBy("component")
+            .agg(F.min("verdict").alias("alias")))  # "allow" comes before "block"
+    return judged.join(told, "component", "left").select(
+        *names, F.coalesce("verdict", "alias", F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

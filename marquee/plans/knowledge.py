@@ -57,11 +57,12 @@ def build_index_table(files: DataFrame, path: str, encoder: Encoder | None = Non
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Swap in the partitions present in ``df``, staged first when ``df`` reads ``path``.
 
-    The staged copy goes only after the swap, so a failure midway loses nothing.
+    The staged copy goes only after the swap, so a failure midway loses nothing. It has
+    no partitions of its own: every task would write a file into each of them.
     """
     spark = df.sparkSession
     staging = scratch_path(spark, "staging")
-    df.write.mode("overwrite").partitionBy(column).parquet(staging)
+    df.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     (staged.hint("rebalance", column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))

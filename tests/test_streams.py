@@ -1,4 +1,6 @@
 from marquee.operators.viewing import SESSION_COLUMNS
+from marquee.plans import knowledge
+from marquee.plans.storage import partition_folders
 from marquee.session import scratch_path
 from marquee.streaming.jobs import STATE_STORE, dedup_session_stream
 
@@ -15,3 +17,14 @@ def test_stream_state_is_kept_on_disk(spark):
         assert found.count() == 10
     assert "RocksDB" in spark.read.text(f"{root}/progress/offsets/0").filter("value like '%providerClass%'").first()[0]
     assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_staged_rows_have_no_partitions(spark, monkeypatch):
+    seen, remove = [], knowledge.remove_own_folder
+    monkeypatch.setattr(knowledge, "remove_own_folder", lambda spark, folder: (
+        seen.append(partition_folders(spark, folder, "day")), remove(spark, folder)))
+    path = scratch_path(spark, "table")
+    knowledge.replace_partitions(spark.range(40).selectExpr("id", "id % 4 day"), path, "day")
+    knowledge.replace_partitions(spark.range(3).selectExpr("id", "2L day"), path, "day")
+    assert seen == [[], []]
+    assert spark.read.parquet(path).count() == 33

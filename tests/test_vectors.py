@@ -42,3 +42,19 @@ def test_approximate_search_finds_nearly_all(spark, monkeypatch):
     right = [len(set(found[i]) & set(want[i])) / len(want[i]) for i in want]
     assert 0.9 <= np.mean(right) < 1
     assert approx_top_k_cosine(df, df.limit(0)).count() == approx_top_k_cosine(df.limit(0), df).count() == 0
+
+
+def test_copies_of_one_vector_rank_by_id(spark):
+    rows = [(i, [0.0, 2.0 + i % 3]) for i in range(900, 0, -1)] + [(1000, [3.0, 0.0])]
+    df = eligible_vectors(spark.createDataFrame(rows, "id bigint, v array<double>"), "id", "v")
+    hits = {}
+    for r in sorted(top_k_cosine(df, df, 3, block_rows=100).collect(), key=lambda r: r.hit_rank):
+        hits.setdefault(r.query_id, []).append(r.hit_id)
+    assert {tuple(h) for i, h in hits.items() if i < 1000} == {(1, 2, 3)} and hits[1000] == [1000, 1, 2]
+
+
+@pytest.mark.parametrize("search", [top_k_cosine])
+def test_vectors_are_not_copied_for_every_block(spark, search):
+    df, _ = vectors(spark, 700, 3)
+    plan = search(df, df, 3)._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan and "CoGroup" not in plan

@@ -5,8 +5,8 @@ the clusters nearest to it. How many that takes depends on the data: a sample of
 answered exactly, and the smallest number of clusters that would have found the wanted share
 of their true neighbours is used for all. Every vector is indexed and every query answered.
 
-Clusters are packed into blocks. A task takes one block and one block of queries, and
-multiplies each cluster with just those queries that look into it.
+Clusters are packed into blocks. A task takes a few blocks of queries, reads a share of the
+clusters and multiplies each with just those queries that look into it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.vectors import best_hits
+from marquee.operators.vectors import best_of_blocks, blocks_of, in_blocks, unit_rows
 
 SAMPLE = 20_000           # vectors that the centroids are fitted on, about
 TRIAL = 500               # of these, the ones asked to find out how far to look
@@ -32,18 +32,14 @@ class Clusters(NamedTuple):
     probes: int               # clusters that a query looks into
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
 def fit_clusters(vectors: np.ndarray, count: int, k: int, recall: float, seed: int = 7) -> Clusters:
     """Cluster a sample, and find how many clusters hold ``recall`` of the true ``k`` nearest in it."""
-    rng, vectors = np.random.default_rng(seed), _unit(vectors)
+    rng, vectors = np.random.default_rng(seed), unit_rows(vectors)
     centroids = vectors[rng.choice(len(vectors), min(count, len(vectors)), replace=False)]
     for _ in range(PASSES):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         sums = np.stack([vectors[nearest == c].sum(axis=0) for c in np.unique(nearest)])
-        centroids = _unit(sums[np.linalg.norm(sums, axis=1) > 1e-9]) if np.abs(sums).sum() else centroids
+        centroids = unit_rows(sums[np.linalg.norm(sums, axis=1) > 1e-9]) if np.abs(sums).sum() else centroids
     nearest = (vectors @ centroids.T).argmax(axis=1)
     asked = vectors[rng.choice(len(vectors), min(TRIAL, len(vectors)), replace=False)]
     order = np.argsort(np.argsort(-(asked @ centroids.T), axis=1), axis=1)
@@ -69,8 +65,8 @@ def approx_top_k_cosine(queries: DataFrame, index: DataFrame, k: int = 3, recall
     sample = (index.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("dim", "vec").toPandas())
     fitted = {dim: fit_clusters(np.stack(rows["vec"].to_numpy()), max(1, round(counts[dim] ** 0.5)), k, recall)
               for dim, rows in sample.groupby("dim") if counts[dim] >= BLOCK_ROWS // 4}
-    blocks = {dim: max(1, math.ceil(n / BLOCK_ROWS)) for dim, n in counts.items()}
-    query_blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
+    blocks = {dim: blocks_of(n, BLOCK_ROWS) for dim, n in counts.items()}
+    query_blocks = blocks_of(queries.count(), BLOCK_ROWS)
     sent = index.sparkSession.sparkContext.broadcast(fitted)                   # of the size of the square root of the data
 
     @F.pandas_udf("int")
@@ -81,24 +77,12 @@ def approx_top_k_cosine(queries: DataFrame, index: DataFrame, k: int = 3, recall
             out[rows] = (np.stack(vec.to_numpy()[rows]) @ sent.value[d].centroids.T).argmax(axis=1)
         return pd.Series(out)
 
-    id_type, hit_type = queries.schema["id"].dataType.simpleString(), index.schema["id"].dataType.simpleString()
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        none = pd.DataFrame({"query_id": [], "hit_id": [], "score": []})
-        if asked.empty or held.empty:
-            return none
-        q, clusters = _unit(np.stack(asked["vec"].to_numpy())), sent.value.get(asked["dim"].iloc[0])
-        if clusters:
-            near = q @ clusters.centroids.T
-            least = np.partition(near, -clusters.probes, axis=1)[:, -clusters.probes]
-        found = []
-        for cluster, members in held.groupby("cluster"):
-            looks = np.flatnonzero(near[:, cluster] >= least) if clusters else np.arange(len(q))
-            if len(looks):
-                found.append(best_hits(asked["id"].to_numpy()[looks], q[looks], members["id"].to_numpy(),
-                                       _unit(np.stack(members["vec"].to_numpy())), k))
-        hits = pd.concat(found) if found else none
-        return hits.sort_values(["score", "hit_id"], ascending=[False, True]).groupby("query_id").head(k)
+    def looks(dim: int, asked: np.ndarray) -> np.ndarray | None:
+        clusters = sent.value.get(dim)
+        if clusters is None:
+            return None
+        near = asked @ clusters.centroids.T
+        return near >= np.partition(near, -clusters.probes, axis=1)[:, -clusters.probes, None]
 
     of_dim = F.create_map(*[F.lit(x) for item in blocks.items() for x in item]) if blocks else F.create_map().cast("map<int,int>")
     members = index.withColumn("cluster", cluster_of("vec", "dim"))
@@ -106,12 +90,5 @@ def approx_top_k_cosine(queries: DataFrame, index: DataFrame, k: int = 3, recall
     size = Window.partitionBy("dim", "cluster")
     members = (members.withColumn("cut", F.ceil(F.count(F.lit(1)).over(size) / BLOCK_ROWS))
                .withColumn("block", F.pmod(F.col("cluster") + F.pmod(F.xxhash64("id"), F.col("cut")), of_dim[F.col("dim")]).cast("int")))
-    members = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).drop("cut")
-    asked = (queries.filter(F.col("dim").isin(*counts)).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), of_dim[F.col("dim")] - 1))))
-    keys = ["dim", "part", "block"]
-    partial = (asked.groupBy(*keys).cogroup(members.groupBy(*keys))
-               .applyInPandas(search, f"query_id {id_type}, hit_id {hit_type}, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "hit_id")
-    return (partial.withColumn("hit_rank", F.row_number().over(best)).filter(F.col("hit_rank") <= k)
-            .select("query_id", "hit_rank", "hit_id", "score"))
+    return best_of_blocks(in_blocks(queries, query_blocks), members.drop("cut"), k, query_blocks,
+                          sum(blocks.values()), looks)

@@ -53,7 +53,7 @@ def test_copies_of_one_vector_rank_by_id(spark):
     assert {tuple(h) for i, h in hits.items() if i < 1000} == {(1, 2, 3)} and hits[1000] == [1000, 1, 2]
 
 
-@pytest.mark.parametrize("search", [top_k_cosine])
+@pytest.mark.parametrize("search", [top_k_cosine, approx_top_k_cosine])
 def test_vectors_are_not_copied_for_every_block(spark, search):
     df, _ = vectors(spark, 700, 3)
     plan = search(df, df, 3)._jdf.queryExecution().toString()

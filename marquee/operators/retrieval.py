@@ -29,6 +29,7 @@ INDEX_COLUMNS = ["chunk_id", "filename", "chunk_index", "total_chunks", "documen
 # Index rows also remember the file version they were cut from.
 VERSION_COLUMNS = ["source_version_id", "source_saved_at"]
 EMBEDDING_DIM = 256
+ROWS = 500           # texts counted at once, which bounds the memory of a task
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 Encoder = Callable[[Column], Column]
@@ -67,14 +68,17 @@ def newest_versions(files: DataFrame) -> DataFrame:
 def _count_buckets(dim: int):
     @F.pandas_udf(ArrayType(FloatType()))
     def counts(buckets: pd.Series) -> pd.Series:
-        lengths = buckets.map(len).to_numpy()
-        flat = np.concatenate(buckets.to_numpy()) if lengths.sum() else np.zeros(0, dtype=np.int64)
-        rows = np.repeat(np.arange(len(buckets)), lengths)
-        mat = np.zeros((len(buckets), dim), dtype=np.float64)
-        np.add.at(mat, (rows, flat.astype(np.int64)), 1.0)
-        norms = np.linalg.norm(mat, axis=1, keepdims=True)
-        mat = np.divide(mat, norms, out=np.zeros_like(mat), where=norms > 0)
-        return pd.Series(list(mat.astype(np.float32)))
+        out: list[np.ndarray] = []
+        for at in range(0, len(buckets), ROWS):
+            part = buckets.iloc[at:at + ROWS]
+            lengths = part.map(len).to_numpy()
+            flat = np.concatenate(part.to_numpy()) if lengths.sum() else np.zeros(0, dtype=np.int64)
+            rows = np.repeat(np.arange(len(part)), lengths)
+            mat = np.bincount(rows * dim + flat.astype(np.int64), minlength=len(part) * dim).reshape(-1, dim).astype(np.float64)
+            norms = np.linalg.norm(mat, axis=1, keepdims=True)
+            mat = np.divide(mat, norms, out=np.zeros_like(mat), where=norms > 0)
+            out.extend(mat.astype(np.float32))
+        return pd.Series(out, dtype=object)
     return counts
 
 

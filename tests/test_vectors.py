@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from marquee.operators.retrieval import embed
 from marquee.operators.vector_index import approx_top_k_cosine
 from marquee.operators.vectors import eligible_vectors, top_k_cosine
 
@@ -58,3 +59,11 @@ def test_vectors_are_not_copied_for_every_block(spark, search):
     df, _ = vectors(spark, 700, 3)
     plan = search(df, df, 3)._jdf.queryExecution().toString()
     assert "CartesianProduct" in plan and "explode" not in plan and "CoGroup" not in plan
+
+
+def test_texts_are_encoded_a_few_at_a_time(spark, monkeypatch):
+    texts = spark.range(50).selectExpr("id", "repeat(concat('word', id % 9, ' '), int(id % 4)) text").coalesce(1)
+    want = embed(texts, "text").orderBy("id").collect()
+    monkeypatch.setattr("marquee.operators.retrieval.ROWS", 7)
+    assert embed(texts, "text").orderBy("id").collect() == want
+    assert [any(r.embedding) for r in want] == [r.id % 4 > 0 for r in want]

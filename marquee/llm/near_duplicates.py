@@ -1,21 +1,21 @@
-"""Near-duplicate documents by a chosen-path set similarity join.
+"""Near-duplicate documents by an exact set similarity join.
 
 Documents are sets of word shingles. Equal sets form one class first, whatever
-their number. Then several independent trees branch the classes by the minwise
-tokens that each tree node selects: classes that share the token go to the same
-child. Small nodes are compared exhaustively on short sketches; large ones
-branch again, until most of a node's members share the next token too. Such
-look-alikes are cut into blocks that share the node's first document, which ties
-copies together. Every node hands on a few edge-disjoint
+their number. Then a quick search joins most copies: several independent trees
+branch the classes by the minwise tokens that each tree node selects, and classes
+that share the token go to the same child. Small nodes are compared exhaustively on
+short sketches; large ones branch again, until most of a node's members share the
+next token too. Such look-alikes are cut into blocks that share the node's first
+document, which ties copies together. Every node hands on a few edge-disjoint
 spanning forests of its likely links instead of all its pairs, so a group of
-``g`` copies costs links in proportion to ``g``. Links are confirmed on the full
-sets, and connected components give the groups. A second set of trees then looks
-only for links between different groups.
-
-Look-alikes may also be texts made from one template, of which only some pairs are
-close enough. There the second pass branches once more, by the rarest tokens that
-each set shares with another group: two sets that are alike to 80 percent cannot
-differ in all of these.
+``g`` copies costs links in proportion to ``g``.
+
+An exact search then finds every link that is left between different groups.
+Two sets that are alike to 80 percent share one of the first fifth of their
+tokens, in any order that is the same for all sets; with rare tokens first, few
+other sets do. All pairs from different groups that share such a token are
+compared. In both searches links are confirmed on the full sets, and connected
+components give the groups.
 """
 
 from __future__ import annotations
@@ -33,16 +33,18 @@ from marquee.llm.words import hash_words, scramble, shingle_sets
 from marquee.sources.tables import read_table
 
 SKETCH = 48          # minwise tokens kept of each set
-TREES = (4, 6)       # independent trees of each pass; a pair at the threshold escapes all with p < 0.0001
+TREES = 4            # independent trees of the quick search
 LEVELS = 12          # tokens chosen on a path at most
 ALIKE = 0.65         # share of a node that goes to one child where the members are copies
 MIXED = 0.35         # share up to which the child branches twice, else once, so that rows decay with depth
-NODE_ROWS = 64       # a node up to this size is compared exhaustively
-FORESTS = 3          # edge-disjoint spanning forests of likely links kept of a node
-MORE_LINKS = 12      # likeliest links of each member that the second pass keeps beside the forests
+NODE_ROWS = 64       # a node up to this size is compared exhaustively by the quick search
+FORESTS = 3          # edge-disjoint spanning forests of likely links that the quick search keeps of a node
 TASK_ROWS = 50_000   # rows of large nodes in one task, on average
-SAMPLE = 160         # tokens drawn of each look-alike's set, the same ones wherever sets agree
-RAREST = 36          # of these, the rarest that are branched by; sets alike to 80 percent differ in fewer
+RANKED_TEXTS = 10_000      # texts whose tokens are counted to put rare tokens first; any order finds all links
+RANKED_TOKENS = 1_000_000  # most frequent tokens of these texts that every task knows (12 MB)
+BLOCK_ROWS = 1_000   # holders of one token compared at once are two blocks of this size at most, on average
+PAIRS = 200_000      # pairs of the exact search looked at together, which bounds the memory of a task
+PAIR_WORDS = 1 << 21  # 64-bit words of their bits compared at once
 BROADCAST_IDS = 2_000_000  # ids sent to every executor at most (16 MB); beyond it, a shuffle join
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
@@ -63,6 +65,16 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _bits(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each place; sets differ in no fewer tokens than their bits do.
+
+    There are two to four places for each token, and a power of two, so halves of a longer row fold into a shorter one.
+    """
+    places = 64 << max(0, (len(tokens) - 1) // 32).bit_length()
+    at = (scramble(tokens) & np.uint64(places - 1)).view(np.int64)
+    return np.packbits(np.bincount(at, minlength=places) & 1, bitorder="little").view(np.int64)
+
+
 def _describe(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,21 +87,37 @@ def _describe(shingle_words: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                     sketch.cast(pa.list_(pa.int16()))],
-                    ["id", "n_shingles", "d1", "d2", "sketch"])
+                     sketch.cast(pa.list_(pa.int16())), pa.array([_bits(s) for s in sets], pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "d1", "d2", "sketch", "bits"])
+    return run
+
+
+def _tokens(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                sets = shingle_sets(hash_words(batch.column(1).slice(at, 1000)), shingle_words)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["token"])
     return run
 
 
-def _samples(shingle_words: int):
-    """The ``SAMPLE`` tokens of every set that come first in one pseudo-random order."""
+def _first_tokens(shingle_words: int, min_percent: int, ranked):
+    """Of every set so many of its rarest tokens that two sets alike to ``min_percent`` share one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = ranked.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sets = [scramble(s ^ _SEEDS[1]) for s in shingle_sets(hash_words(part.column(1)), shingle_words)]
-                drawn = [(np.partition(s, SAMPLE)[:SAMPLE] if len(s) > SAMPLE else s).view(np.int64) for s in sets]
+                ids, first = part.column(0).to_numpy(), []
+                for s in shingle_sets(hash_words(part.column(1)), shingle_words):
+                    place = np.minimum(np.searchsorted(known, s), len(known) - 1)
+                    count = np.where(known[place] == s, counts[place], np.uint64(0))
+                    order = count << np.uint64(54) | scramble(s) >> np.uint64(10)
+                    n = len(s) - (len(s) * min_percent + 99) // 100 + 1 if len(s) else 0
+                    first.append(np.partition(order, n - 1)[:n] if n else order)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(drawn, pa.list_(pa.int64()))], ["id", "tokens"])
+                    [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(ids, [len(f) for f in first]))],
+                    ["token", "id"])
     return run
 
 
@@ -129,23 +157,13 @@ def _forests(pairs: np.ndarray, likeness: np.ndarray) -> list[int]:
     return chosen
 
 
-def _likeliest(pairs: np.ndarray, agree: np.ndarray) -> np.ndarray:
-    """Positions of the pairs among the ``MORE_LINKS`` likeliest of both their rows."""
-    ends = pairs.T.ravel()
-    order = np.lexsort((-np.tile(agree, 2), ends))
-    first = np.flatnonzero(np.diff(ends[order], prepend=-1))
-    rank = np.empty(len(order), dtype=np.int64)
-    rank[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-    return np.flatnonzero(rank.reshape(2, -1).max(axis=0) < MORE_LINKS)
-
-
-def _compare(min_percent: int, more: bool):
-    """Likely links between different groups inside every node; rows come sorted by node."""
+def _compare(min_percent: int):
+    """Likely links inside every small node, enough to tie its copies together; rows come sorted by node."""
     share = min_percent / 100
     least = int(SKETCH * share - 4 * (SKETCH * share * (1 - share)) ** 0.5)
 
     def links(node, ids, groups, sizes, sketches) -> Iterator[np.ndarray]:
-        found = []
+        found, sketches = [], sketches.flatten().to_numpy().reshape(-1, SKETCH)
         for step in range(1, len(node)):
             i = np.flatnonzero(node[step:] == node[:-step])
             if not len(i):
@@ -164,20 +182,68 @@ def _compare(min_percent: int, more: bool):
         cuts = np.flatnonzero(np.diff(node[found[:, 0]])) + 1
         for group in np.split(found, cuts):
             if len(group) > FORESTS:
-                chosen = _forests(group[:, :2], group[:, 2])
-                group = group[np.union1d(chosen, _likeliest(group[:, :2], group[:, 2])) if more else chosen]
+                group = group[_forests(group[:, :2], group[:, 2])]
             yield group[:, :2]
 
+    return _node_by_node(links)
+
+
+def _differing_bits(bits: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits rows ``i`` and ``j`` differ; of two lengths the longer one, twice the other, is folded."""
+    flat = bits.flatten().to_numpy().view(np.uint64)
+    width = bits.value_lengths().to_numpy().astype(np.int64)
+    start = np.cumsum(width) - width
+    short, out = np.minimum(width[i], width[j]), np.zeros(len(i), dtype=np.int64)
+
+    def folded(rows: np.ndarray, w: int) -> np.ndarray:
+        words = flat[start[rows][:, None] + np.arange(w)]
+        long = np.flatnonzero(width[rows] > w)
+        words[long] ^= flat[start[rows[long]][:, None] + np.arange(w, 2 * w)]
+        return words
+
+    for w in np.unique(short).tolist():
+        alike, step = np.flatnonzero(short == w), max(1, PAIR_WORDS // w)
+        for k in range(0, len(alike), step):
+            p = alike[k:k + step]
+            out[p] = np.bitwise_count(folded(i[p], w) ^ folded(j[p], w)).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _compare_all(min_percent: int):
+    """Every pair of different groups inside a node that may be alike enough; rows come sorted by node and group."""
+    def links(node, ids, groups, sizes, bits) -> Iterator[np.ndarray]:
+        if not len(node):
+            return
+        new_node = np.diff(node, prepend=node[0] - 1) != 0
+        new_group = np.flatnonzero(new_node | (np.diff(groups, prepend=groups[0]) != 0))
+        end = np.append(np.flatnonzero(new_node), len(node))[np.cumsum(new_node)]
+        after = np.append(new_group, len(node))[np.searchsorted(new_group, np.arange(len(node)), side="right")]
+        until = np.cumsum(end - after)  # each row meets the rows of its node that follow its own group
+        for p in range(0, int(until[-1]), PAIRS):
+            pair = np.arange(p, min(p + PAIRS, int(until[-1])))
+            i = np.searchsorted(until, pair, side="right")
+            j = end[i] - (until[i] - pair)
+            near = 100 * np.minimum(sizes[i], sizes[j]) >= min_percent * np.maximum(sizes[i], sizes[j])
+            i, j = i[near], j[near]
+            near = _differing_bits(bits, i, j) * (100 + min_percent) <= (sizes[i] + sizes[j]) * (100 - min_percent)
+            yield np.stack([i[near], j[near]], axis=1)
+
+    return _node_by_node(links)
+
+
+def _node_by_node(links):
+    """Runs ``links`` on all rows of some whole nodes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] | None = None  # rows of a node that may go on in the next batch
+        kept: list | None = None  # rows of a node that may go on in the next batch
         for batch in _then_none(batches):
             if batch is not None:
                 if not batch.num_rows:
                     continue
                 new = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)]
-                flat = batch.column(4).flatten().to_numpy(zero_copy_only=False)
-                new.append(flat.reshape(-1, SKETCH))
-                kept = new if kept is None else [np.concatenate(x) for x in zip(kept, new)]
+                if kept is None:
+                    kept = [*new, batch.column(4)]
+                else:
+                    kept = [*map(np.concatenate, zip(kept[:4], new)), pa.concat_arrays([kept[4], batch.column(4)])]
                 cut = int(np.searchsorted(kept[0], kept[0][-1]))
             elif kept is None:
                 return
@@ -197,15 +263,15 @@ def _then_none(items: Iterator) -> Iterator:
     yield None
 
 
-def _branches(classes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The small nodes of all trees of a pass, and ``(id, family)`` of look-alikes with their node's size."""
+def _branches(classes: DataFrame) -> DataFrame:
+    """The small nodes of all trees."""
     token = lambda node, k: F.element_at(
         "sketch", (F.pmod(F.xxhash64(node, k), F.lit(SKETCH)) + 1).cast("int"))
     row = ["id", "group", "n_shingles", "sketch"]
-    paths = classes.select(*row, F.explode(F.array([F.lit(100 * turn + t) for t in range(TREES[turn])])).alias("k"))
+    paths = classes.select(*row, F.explode(F.array([F.lit(t) for t in range(TREES)])).alias("k"))
     paths = paths.select(*row, F.xxhash64("k", token(F.lit(0), F.col("k"))).alias("node"),
                          F.lit(None).cast("bigint").alias("above"))
-    leaves, families = [], [classes.select("id", F.lit(0).cast("bigint").alias("size")).limit(0)]
+    leaves = []
     for level in range(1, LEVELS + 1):
         large = stored(paths.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"),
                                                  F.max("above").alias("above"))
@@ -219,7 +285,6 @@ def _branches(classes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         leaves.append(paths.join(side, "node", "left_anti").select("node", *row))
         inner = stored(paths.drop("above").join(side, "node").coalesce(1 + n_rows // TASK_ROWS))
         alike = (F.col("share") >= ALIKE) | F.lit(level == LEVELS)
-        families.append(inner.filter(alike).select("id", "size"))
         blocks = F.ceil(F.col("size") * 2 / NODE_ROWS)
         block = F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("id", "node"), blocks)))
@@ -229,37 +294,69 @@ def _branches(classes: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         paths = (inner.filter(~alike).select(*row, "node", "size", F.explode(children).alias("k"))
                  .select(*row, F.xxhash64("node", "k", token(F.col("node"), F.col("k"))).alias("node"),
                          F.col("size").alias("above")))
-    family = reduce(DataFrame.union, families).groupBy("id").agg(F.max("size").alias("family"))
-    return reduce(DataFrame.unionByName, leaves), family
+    return reduce(DataFrame.unionByName, leaves)
 
 
-def _rare_branches(classes: DataFrame, family: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Nodes of look-alikes that share a token which is rare among them and not confined to one group.
+PAIR_COLUMNS = "a bigint, b bigint, group_a bigint, group_b bigint"
 
-    Tokens of half the family or more tell nothing apart; the blocks of look-alikes
-    stand for them. A node of many rows is cut into random blocks, and
-    the other tokens of its members cut it differently.
-    """
-    family = stored(family.join(classes.select("id", "group"), "id"))
-    few = F.broadcast(family) if family.count() <= BROADCAST_IDS else family
-    tokens = stored(texts.join(few.select("id"), "id", "left_semi")
-                    .mapInArrow(_samples(shingle_words), "id bigint, tokens array<bigint>")
-                    .join(few, "id").select("id", "group", "family", F.explode("tokens").alias("token")))
-    held = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
-            .filter("least < most").select("token", "n"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "token"))), 1, RAREST)
-    chosen = (tokens.join(held, "token").filter("2 * n < family").groupBy("id").agg(rarest.alias("rarest"))
-              .select("id", F.inline("rarest")))
-    block = F.pmod(F.xxhash64("id", "token"), F.ceil(F.col("n") / NODE_ROWS))
-    return stored(chosen.select("id", F.xxhash64("token", block).alias("node")).join(classes, "id")
-                  .select("node", "id", "group", "n_shingles", "sketch"))
-
-
-def _likely_links(nodes: DataFrame, min_percent: int, turn: int) -> DataFrame:
-    """Pairs of class ids in different groups whose sketches look similar enough, from all nodes of a pass."""
-    return stored(nodes.repartition("node").sortWithinPartitions("node", "id")
-                  .mapInArrow(_compare(min_percent, more=turn > 0), "a bigint, b bigint, group_a bigint, group_b bigint")
-                  .distinct())
+
+def _likely_links(classes: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of class ids whose sketches look similar enough, as many as tie copies together."""
+    return stored(_branches(classes).repartition("node").sortWithinPartitions("node", "id")
+                  .mapInArrow(_compare(min_percent), PAIR_COLUMNS).distinct())
+
+
+def _ranked_tokens(texts: DataFrame, n_texts: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent tokens in order, and in how many of about ``RANKED_TEXTS`` texts each stands (1023 at most)."""
+    some = texts.filter(F.pmod(F.xxhash64("id"), F.lit(1 + n_texts // RANKED_TEXTS)) == 0)
+    top = (some.mapInArrow(_tokens(shingle_words), "token bigint").groupBy("token").agg(F.count("*").alias("n"))
+           .filter("n > 1").orderBy(F.desc("n"), "token").limit(RANKED_TOKENS).toArrow())
+    known = np.append(top.column("token").to_numpy().view(np.uint64), np.uint64(0))
+    counts = np.append(np.minimum(top.column("n").to_numpy(), 1023), 0).astype(np.uint64)
+    order = np.argsort(known)
+    return known[order], counts[order]
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose token more than one row has; rows come sorted by token."""
+    last = None
+    for batch in _then_none(batches):
+        if batch is not None and not batch.num_rows:
+            continue
+        rows = [last] if last is not None else []
+        rows += [batch] if batch is not None else []
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+        token = table.column(0).to_numpy()
+        same = np.concatenate([[False], token[1:] == token[:-1]])
+        held = same | np.append(same[1:], False)
+        # The last row, and the one before it if equal, wait for the next batch.
+        keep = len(token) if batch is None else len(token) - 1 - int(same[-1])
+        yield table.filter(pa.array(held & (np.arange(len(token)) < keep)))
+        last = table.slice(keep) if batch is not None else None
+
+
+def _remaining_links(classes: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """All pairs of class ids in different groups that may be alike enough; no such pair is left out."""
+    texts = texts.filter("id is not null")
+    ranked = texts.sparkSession.sparkContext.broadcast(_ranked_tokens(texts, classes.count(), shingle_words))
+    tokens = (texts.mapInArrow(_first_tokens(shingle_words, min_percent, ranked), "token bigint, id bigint")
+              .repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint"))
+    tokens = stored(tokens.join(classes.select("id", "group").distinct(), "id"))
+    mixed = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+             .filter("least < most").select("token", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    # Holders of a frequent token are dealt into blocks, and every two blocks meet in a node of their own.
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.array_except(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.array("own")))
+    nodes = (tokens.join(mixed, "token").withColumn("own", own)
+             .select("id", "group", "token", "own", F.explode(others).alias("other"))
+             .select("id", "group", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
+    return stored(nodes.join(sets.select("id", "n_shingles", "bits"), "id")
+                  .select("node", "id", "group", "n_shingles", "bits")
+                  .repartition("node").sortWithinPartitions("node", "group")
+                  .mapInArrow(_compare_all(min_percent), PAIR_COLUMNS).distinct())
 
 
 def _confirmed(links: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -287,7 +384,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sets = stored(texts.mapInArrow(
-        _describe(shingle_words), "id bigint, n_shingles bigint, d1 bigint, d2 bigint, sketch array<smallint>"))
+        _describe(shingle_words), "id bigint, n_shingles bigint, d1 bigint, d2 bigint, sketch array<smallint>, "
+        "bits array<bigint>"))
     filled = sets.filter("id is not null and n_shingles > 0")
     key = ["d1", "d2", "n_shingles"]
     classes = stored(filled.groupBy(*key).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
@@ -296,19 +394,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = filled.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1")
     tied = (filled.join(repeated, "id", "left_semi").select(*key, F.col("id").alias("own"))
             .join(classes, key).select("own", "group"))
-    for turn in range(len(TREES)):
-        nodes, family = _branches(classes, turn)
-        if turn:
-            nodes = nodes.unionByName(_rare_branches(classes, family, texts, shingle_words))
-        links = _likely_links(nodes, min_percent, turn)
+    for exact in (False, True):
+        links = (_remaining_links(classes, filled, texts, shingle_words, min_percent) if exact
+                 else _likely_links(classes, min_percent))
         merged = _confirmed(links, texts, shingle_words, min_percent)
-        merged = connected_components(merged if turn else merged.union(tied))
+        merged = connected_components(merged if exact else merged.union(tied))
         classes = stored(classes.join(merged.toDF("group", "into"), "group", "left")
                          .withColumn("group", F.coalesce("into", "group")).drop("into"))
     least = classes.groupBy("group").agg(F.min("id").alias("component_id"))
     by_class = classes.join(least, "group").select(*key, "component_id")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return (sets.drop("sketch").join(by_class, key, "left")
+    return (sets.drop("sketch", "bits").join(by_class, key, "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 

@@ -69,6 +69,19 @@ def test_close_pairs_among_texts_of_one_template(spark):
     assert found >= 0.99 * len(close) > 0
 
 
+def test_every_excerpt_among_texts_of_one_template_is_found(spark):
+    rng = random.Random(5)
+    template = words(rng, 400)
+    rows = []
+    for pair in range(600):  # the excerpt lacks a fifth of its source, and no other two texts are alike
+        common = [w for w in template if rng.random() < 0.5]
+        common += [f"few{rng.randrange(4000)}" for _ in range(200)]
+        extra = [f"two{(pair // 2, k)}".replace(" ", "") for k in range(len(set(common)) // 4)]
+        rows += [(2 * pair, " ".join(common + extra)), (2 * pair + 1, " ".join(common))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, DOCS), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", None), (2, "A b\nc d e f", "y")]
     docs = spark.createDataFrame(rows, DOCS + ", sketch string").withColumnRenamed("sketch", "group")

@@ -43,6 +43,7 @@ TASK_ROWS = 50_000   # rows of large nodes in one task, on average
 RANKED_TEXTS = 10_000      # texts whose tokens are counted to put rare tokens first; any order finds all links
 RANKED_TOKENS = 1_000_000  # most frequent tokens of these texts that every task knows (12 MB)
 BLOCK_ROWS = 1_000   # holders of one token compared at once are two blocks of this size at most, on average
+FEW_ROWS = 16        # holders of a token up to which their pairs are smaller than their bits
 PAIRS = 200_000      # pairs of the exact search looked at together, which bounds the memory of a task
 PAIR_WORDS = 1 << 21  # 64-bit words of their bits compared at once
 BROADCAST_IDS = 2_000_000  # ids sent to every executor at most (16 MB); beyond it, a shuffle join
@@ -202,13 +203,18 @@ def _differing_bits(bits: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         return words
 
     for w in np.unique(short).tolist():
-        alike, step = np.flatnonzero(short == w), max(1, PAIR_WORDS // w)
+        alike, step = np.flatnonzero(short == w), max(1, PAIR_WORDS // max(1, w))
         for k in range(0, len(alike), step):
             p = alike[k:k + step]
             out[p] = np.bitwise_count(folded(i[p], w) ^ folded(j[p], w)).sum(axis=1, dtype=np.int64)
     return out
 
 
+def _may_be_alike(bits: pa.Array, i: np.ndarray, j: np.ndarray, tokens: np.ndarray, min_percent: int) -> np.ndarray:
+    """False for rows ``i`` and ``j``, of so many tokens together, whose sets differ in too many of them."""
+    return _differing_bits(bits, i, j) * (100 + min_percent) <= tokens * (100 - min_percent)
+
+
 def _compare_all(min_percent: int):
     """Every pair of different groups inside a node that may be alike enough; rows come sorted by node and group."""
     def links(node, ids, groups, sizes, bits) -> Iterator[np.ndarray]:
@@ -225,12 +231,24 @@ def _compare_all(min_percent: int):
             j = end[i] - (until[i] - pair)
             near = 100 * np.minimum(sizes[i], sizes[j]) >= min_percent * np.maximum(sizes[i], sizes[j])
             i, j = i[near], j[near]
-            near = _differing_bits(bits, i, j) * (100 + min_percent) <= (sizes[i] + sizes[j]) * (100 - min_percent)
+            near = _may_be_alike(bits, i, j, sizes[i] + sizes[j], min_percent)
             yield np.stack([i[near], j[near]], axis=1)
 
     return _node_by_node(links)
 
 
+def _pairs_alike_in_bits(min_percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                i = np.arange(part.num_rows)
+                near = _may_be_alike(pa.concat_arrays([part.column(5), part.column(6)]), i, i + len(i),
+                                     part.column(4).to_numpy(), min_percent)
+                yield part.select([0, 1, 2, 3]).filter(pa.array(near))
+    return run
+
+
 def _node_by_node(links):
     """Runs ``links`` on all rows of some whole nodes at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,18 +363,24 @@ def _remaining_links(classes: DataFrame, sets: DataFrame, texts: DataFrame, shin
               .repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint"))
     tokens = stored(tokens.join(classes.select("id", "group").distinct(), "id"))
     mixed = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
-             .filter("least < most").select("token", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+             .filter("least < most").select("token", "n", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     # Holders of a frequent token are dealt into blocks, and every two blocks meet in a node of their own.
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("bigint"))).otherwise(
         F.array_except(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), F.array("own")))
     nodes = (tokens.join(mixed, "token").withColumn("own", own)
-             .select("id", "group", "token", "own", F.explode(others).alias("other"))
-             .select("id", "group", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
-    return stored(nodes.join(sets.select("id", "n_shingles", "bits"), "id")
-                  .select("node", "id", "group", "n_shingles", "bits")
-                  .repartition("node").sortWithinPartitions("node", "group")
-                  .mapInArrow(_compare_all(min_percent), PAIR_COLUMNS).distinct())
+             .select("id", "group", "token", "n", "own", F.explode(others).alias("other"))
+             .select("id", "group", "n", F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
+    nodes, bits = stored(nodes), sets.select("id", "n_shingles", "bits")
+    few = (nodes.filter(F.col("n") <= FEW_ROWS).join(sets.select("id", "n_shingles"), "id")
+           .withColumn("bits", F.array().cast("array<bigint>")))
+    many = nodes.filter(F.col("n") > FEW_ROWS).join(bits, "id")
+    pairs = stored(few.unionByName(many).select("node", "id", "group", "n_shingles", "bits")
+                   .repartition("node").sortWithinPartitions("node", "group")
+                   .mapInArrow(_compare_all(min_percent), PAIR_COLUMNS).distinct())
+    return stored(pairs.join(bits.toDF("a", "size_a", "bits_a"), "a").join(bits.toDF("b", "size_b", "bits_b"), "b")
+                  .select("a", "b", "group_a", "group_b", F.col("size_a") + F.col("size_b"), "bits_a", "bits_b")
+                  .mapInArrow(_pairs_alike_in_bits(min_percent), PAIR_COLUMNS).distinct())
 
 
 def _confirmed(links: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:

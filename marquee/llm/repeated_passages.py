@@ -7,7 +7,8 @@ and position stays. Offsets refer to the original text.
 
 Not every run is sent around: a first pass over the texts counts only the least hash
 of short word groups within each run, which equal runs share, and notes in a table of
-bits which hashes occur twice. The second pass compares the runs whose bit is set. A
+bits which hashes occur twice. The second pass sends the runs whose bit is set, those
+in a row with one least hash together, so all copies of a run meet after one shuffle. A
 crowded table lets more runs through, but never loses one.
 """
 
@@ -18,11 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.words import Words, hash_words, scramble, utf8_bytes
-from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
 
 MIN_RUN = 25      # words of a run that is taken out
@@ -30,6 +30,7 @@ MIN_LINE = 40     # characters of a line or paragraph that is taken out whole
 GROUP = 12        # words of a group whose hash can stand for a run
 TABLE_BITS = 28   # the table of repeated hashes has 2 ** TABLE_BITS bits (32 MB)
 ROWS = 500        # texts hashed at once, which bounds the memory of a task
+TOGETHER = 64     # runs sent as one row at most
 
 LINE, PARAGRAPH = 1 << 30, 1 << 31  # marks of a position where a whole line or paragraph begins
 _SPACES = "[\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
@@ -132,8 +133,21 @@ def _repeated_slots(rows: DataFrame, min_run: int, min_line: int | None) -> np.n
     return table
 
 
+def _stretches(words: Words, begin: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Where in ``begin`` a stretch of neighbouring runs with one least hash starts."""
+    new = np.diff(begin, prepend=-2) != 1
+    new[1:] |= least[1:] != least[:-1]
+    new |= np.isin(begin, words.first)
+    starts = np.flatnonzero(new)
+    nth = np.arange(len(begin)) - np.repeat(starts, np.diff(np.append(starts, len(begin))))
+    return np.flatnonzero(nth % TOGETHER == 0)
+
+
 def _units(rows: DataFrame, min_run: int, min_line: int | None) -> DataFrame:
-    """``(id, at, k1, k2)``: position and hashes of every run, line and paragraph that may be repeated."""
+    """``(id, at, k, keys)``: every run, line and paragraph that may be repeated.
+
+    A row has neighbouring runs with one least hash ``k``: the place of the first, and the hash of each.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(_repeated_slots(rows, min_run, min_line))
 
     def repeated(keys: np.ndarray) -> np.ndarray:
@@ -146,24 +160,23 @@ def _units(rows: DataFrame, min_run: int, min_line: int | None) -> DataFrame:
                 words = hash_words(_plain(batch.column(1).slice(at, ROWS)))
                 ids = np.repeat(batch.column(0).slice(at, ROWS).to_numpy(), np.diff(words.first))
                 places = _places(words)
-                groups, least, begin = _grouped(words, min_run)
+                _, least, begin = _grouped(words, min_run)
                 begin = begin[repeated(least[begin])]
-                # The second hash covers all words of the run by groups, apart from the first hash.
-                check = np.zeros(len(begin), dtype=np.uint64)
-                size = min(GROUP, min_run)
-                for k in [*range(0, min_run - size, size), min_run - size]:
-                    check = scramble(check * _BASE + groups[begin + k])
-                found = [(ids[begin], places[begin], _runs(words.hashes, min_run)[begin], check)]
+                first = _stretches(words, begin, least[begin])
+                found = [(ids[begin[first]], places[begin[first]], least[begin[first]],
+                          np.diff(np.append(first, len(begin))), _runs(words.hashes, min_run)[begin])]
                 for mark, starts, keys in _parts(words, min_line) if min_line is not None else ():
                     near = repeated(keys)
                     starts, keys = starts[near], keys[near]
-                    found.append((ids[starts], places[starts] + mark, keys, scramble(keys ^ words.hashes[starts])))
-                ids, places, k1, k2 = map(np.concatenate, zip(*found))
+                    found.append((ids[starts], places[starts] + mark, keys, np.ones(len(keys), dtype=np.int64),
+                                  scramble(keys ^ words.hashes[starts])))
+                ids, places, least, sizes, keys = map(np.concatenate, zip(*found))
+                cuts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(places), pa.array(k1.view(np.int64)),
-                     pa.array((k2 >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["id", "at", "k1", "k2"])
+                    [pa.array(ids), pa.array(places), pa.array(least.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.view(np.int64)))], ["id", "at", "k", "keys"])
 
-    return rows.mapInArrow(run, "id bigint, at bigint, k1 bigint, k2 int")
+    return rows.mapInArrow(run, "id bigint, at bigint, k bigint, keys array<bigint>")
 
 
 def _spans(min_run: int):
@@ -218,16 +231,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     go too. Documents go by id. Null and empty texts, and documents without an id, repeat
     nothing; rows that repeat an id give rows of their own. Other columns are not read.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
-    units = _units(rows, min_run, min_line)
-    firsts = (units.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.min(F.struct("id", "at")).alias("first"))
-              .filter("n > 1").select("k1", "k2", "first").checkpoint())
+    # Equal runs have equal least hashes, so they are together already when the rows become runs.
+    runs = (_units(rows, min_run, min_line).repartition("k").select("id", "at", "k", F.posexplode("keys").alias("nth", "key"))
+            .select("id", (F.col("at") + F.col("nth")).alias("at"), "k", "key"))
+    runs = runs.withColumn("first", F.min(F.struct("id", "at")).over(Window.partitionBy("k", "key")))
     # A run that overlaps its own first copy, as in a word said over and over, is no second copy.
     apart = F.when(F.col("at").bitwiseAND(LINE | PARAGRAPH) == 0, F.lit(min_run)).otherwise(F.lit(1))
     other = (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.at") + apart)
-    copies = (units.join(firsts, ["k1", "k2"]).filter(other)
+    copies = (runs.filter(other)
               .groupBy("id").agg(F.collect_list(F.struct("at", F.col("first.id").alias("first_id"))).alias("copies")))
     spans = rows.join(copies, "id").mapInArrow(
         _spans(min_run), "id bigint, text string, spans array<struct<start: bigint, end: bigint, first_id: bigint>>")

@@ -3,12 +3,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.near_duplicates import near_duplicate_groups
 from marquee.llm.repeated_lines import (build_index, delete_documents, drop_repeated_lines, filter_of,
                                         insert_documents, maybe_in)
-from marquee.llm.repeated_passages import repeated_passages
+from marquee.llm.repeated_passages import _units, repeated_passages
 
 DOCS = "doc_id bigint, text string"
 
@@ -165,3 +166,13 @@ def test_repeated_runs_are_cut_to_the_word(spark, min_line):
     if min_line:
         want |= {(20, 0): LONG, (21, 0): "short line number one\nshort line number two"}
     assert cut == want
+
+
+def test_neighbouring_runs_are_sent_together(spark):
+    rng = random.Random(4)
+    source = words(rng, 2000)
+    rows = [(0, " ".join(source)), (1, " ".join(source[500:1900])), (2, " ".join(["and"] * 200))]
+    sent = _units(spark.createDataFrame(rows, "id bigint, text string").coalesce(1), 25, None).selectExpr("id", "size(keys) n")
+    found = {r.id: (r.runs, r.n_rows) for r in sent.groupBy("id").agg(F.sum("n").alias("runs"), F.count("*").alias("n_rows")).collect()}
+    assert found[1][0] == 1376 and found[2][0] == 176
+    assert all(4 * n_rows < runs for runs, n_rows in found.values())

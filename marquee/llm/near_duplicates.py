@@ -11,11 +11,12 @@ spanning forests of its likely links instead of all its pairs, so a group of
 ``g`` copies costs links in proportion to ``g``.
 
 An exact search then finds every link that is left between different groups.
-Two sets that are alike to 80 percent share one of the first fifth of their
-tokens, in any order that is the same for all sets; with rare tokens first, few
-other sets do. All pairs from different groups that share such a token are
-compared. In both searches links are confirmed on the full sets, and connected
-components give the groups.
+The tokens of every set are dealt into more parts than two alike sets can differ
+in, a few tokens to a part, so some parts of two such sets are equal. With parts
+of rare tokens first, in an order that is the same for all sets, they share one
+of their first parts, and hardly any other sets do. All pairs from different
+groups that share such a part are compared. In both searches links are confirmed
+on the full sets, and connected components give the groups.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MIXED = 0.35         # share up to which the child branches twice, else once, so
 NODE_ROWS = 64       # a node up to this size is compared exhaustively by the quick search
 FORESTS = 3          # edge-disjoint spanning forests of likely links that the quick search keeps of a node
 TASK_ROWS = 50_000   # rows of large nodes in one task, on average
+SPARE_PARTS = 16     # parts of a small set, so that few are empty of all that it could share
+PARTED_PERCENT = 60  # least likeness searched by parts; below it equal parts are too few, and single tokens are used
 RANKED_TEXTS = 10_000      # texts whose tokens are counted to put rare tokens first; any order finds all links
 RANKED_TOKENS = 1_000_000  # most frequent tokens of these texts that every task knows (12 MB)
 BLOCK_ROWS = 1_000   # holders of one token compared at once are two blocks of this size at most, on average
@@ -102,23 +105,61 @@ def _tokens(shingle_words: int):
     return run
 
 
-def _first_tokens(shingle_words: int, min_percent: int, ranked):
-    """Of every set so many of its rarest tokens that two sets alike to ``min_percent`` share one of them."""
+def _parts(codes: np.ndarray, rarity: np.ndarray, sizes: np.ndarray, min_percent: int,
+           above: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the parts of every set, rare ones lowest, how many parts it has, and how many of them must be searched.
+
+    Sets between two powers of two have equally many parts. A set that may be alike to
+    larger ones beyond the upper power is dealt once more, as they are (``above``).
+    """
+    far, both = 100 - min_percent, 100 + min_percent
+    band = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+    partner = 100 * sizes // min_percent     # size of the largest set that is alike enough
+    most = partner if above else np.minimum(partner, 1 << band)
+    differ = (sizes + most) * far // both    # tokens that only one of the two has, at most
+    needed = np.where((differ > 0) & (partner > 1 << band if above else True), differ + 1, 0)
+    band += above
+    count = np.where(needed > 0, SPARE_PARTS + 3 * far * (1 << band) // both, 0)
+    first = np.cumsum(count) - count
+    used = np.repeat(needed > 0, sizes)
+    codes, rarity = codes[used], rarity[used]
+    own = np.repeat(np.arange(len(sizes)), np.where(needed > 0, sizes, 0))
+    high, low = codes >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)
+    part = first[own] + (low * count[own].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    total = lambda values: np.bincount(part, weights=values, minlength=int(count.sum())).astype(np.uint64)
+    place = np.arange(int(count.sum())) - np.repeat(first, count) + (np.repeat(band, count) << 40)
+    return _keys((total(high) << np.uint64(32)) + total(low) + scramble(place.astype(np.uint64)), total(rarity)), count, needed
+
+
+def _keys(codes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    top = np.uint64((1 << 14) - 1)
+    return top - np.minimum(rarity.astype(np.uint64), top) << np.uint64(50) | scramble(codes) >> np.uint64(14)
+
+
+def _first_parts(shingle_words: int, min_percent: int, ranked):
+    """Of every set so many of its rarest parts that two sets alike to ``min_percent``, but not equal, share one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = ranked.value
+        known, weights = ranked.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids, first = part.column(0).to_numpy(), []
-                for s in shingle_sets(hash_words(part.column(1)), shingle_words):
-                    place = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    count = np.where(known[place] == s, counts[place], np.uint64(0))
-                    order = count << np.uint64(54) | scramble(s) >> np.uint64(10)
-                    n = len(s) - (len(s) * min_percent + 99) // 100 + 1 if len(s) else 0
-                    first.append(np.partition(order, n - 1)[:n] if n else order)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(ids, [len(f) for f in first]))],
-                    ["token", "id"])
+                sets = shingle_sets(hash_words(part.column(1)), shingle_words)
+                sizes, tokens = np.array([len(s) for s in sets]), np.concatenate(sets)
+                place = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                rarity, codes = np.where(known[place] == tokens, weights[place], weights[-1]), scramble(tokens)
+                if min_percent < PARTED_PERCENT:
+                    needed = np.where(sizes > 0, sizes - (sizes * min_percent + 99) // 100 + 1, 0)
+                    dealt = [(_keys(codes, rarity), sizes, needed)]
+                else:
+                    dealt = [_parts(codes, rarity, sizes, min_percent, above) for above in (False, True)]
+                for keys, count, needed in dealt:
+                    ends = np.cumsum(count)
+                    first = [np.partition(keys[b - c:b], n - 1)[:n]
+                             for b, c, n in zip(ends.tolist(), count.tolist(), needed.tolist()) if n]
+                    if first:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(part.column(0).to_numpy(), needed))],
+                            ["token", "id"])
     return run
 
 
@@ -325,14 +366,16 @@ def _likely_links(classes: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _ranked_tokens(texts: DataFrame, n_texts: int, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent tokens in order, and in how many of about ``RANKED_TEXTS`` texts each stands (1023 at most)."""
-    some = texts.filter(F.pmod(F.xxhash64("id"), F.lit(1 + n_texts // RANKED_TEXTS)) == 0)
+    """Frequent tokens in order, and how rare each is among about ``RANKED_TEXTS`` texts; last, how rare all others are."""
+    every = 1 + n_texts // RANKED_TEXTS
+    some = texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
     top = (some.mapInArrow(_tokens(shingle_words), "token bigint").groupBy("token").agg(F.count("*").alias("n"))
            .filter("n > 1").orderBy(F.desc("n"), "token").limit(RANKED_TOKENS).toArrow())
-    known = np.append(top.column("token").to_numpy().view(np.uint64), np.uint64(0))
-    counts = np.append(np.minimum(top.column("n").to_numpy(), 1023), 0).astype(np.uint64)
+    known, counts = top.column("token").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(known)
-    return known[order], counts[order]
+    # Eighths of a bit of information, which add up over the tokens of a part.
+    rarity = 1 + np.maximum(0, 8 * np.log2(max(1, n_texts / every) / np.append(counts[order], 1))).astype(np.int64)
+    return np.append(known[order], np.uint64(2**64 - 1)), rarity
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,9 +400,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _remaining_links(classes: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """All pairs of class ids in different groups that may be alike enough; no such pair is left out."""
-    texts = texts.filter("id is not null")
-    ranked = texts.sparkSession.sparkContext.broadcast(_ranked_tokens(texts, classes.count(), shingle_words))
-    tokens = (texts.mapInArrow(_first_tokens(shingle_words, min_percent, ranked), "token bigint, id bigint")
+    n_classes, ids = classes.count(), classes.select("id").distinct()
+    texts = texts.join(F.broadcast(ids) if n_classes <= BROADCAST_IDS else ids, "id", "left_semi")  # one of equal texts
+    ranked = texts.sparkSession.sparkContext.broadcast(_ranked_tokens(texts, n_classes, shingle_words))
+    tokens = (texts.mapInArrow(_first_parts(shingle_words, min_percent, ranked), "token bigint, id bigint")
               .repartition("token").sortWithinPartitions("token").mapInArrow(_shared, "token bigint, id bigint"))
     tokens = stored(tokens.join(classes.select("id", "group").distinct(), "id"))
     mixed = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))

@@ -1,12 +1,13 @@
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.near_duplicates import near_duplicate_groups
+from marquee.llm.near_duplicates import _first_parts, _ranked_tokens, near_duplicate_groups
 from marquee.llm.repeated_lines import (build_index, delete_documents, drop_repeated_lines, filter_of,
                                         insert_documents, maybe_in)
 from marquee.llm.repeated_passages import _units, repeated_passages
@@ -176,3 +177,33 @@ def test_neighbouring_runs_are_sent_together(spark):
     found = {r.id: (r.runs, r.n_rows) for r in sent.groupBy("id").agg(F.sum("n").alias("runs"), F.count("*").alias("n_rows")).collect()}
     assert found[1][0] == 1376 and found[2][0] == 176
     assert all(4 * n_rows < runs for runs, n_rows in found.values())
+
+
+def first_parts(spark, rows, percent):
+    texts, parts = spark.createDataFrame(rows, "id bigint, text string"), defaultdict(set)
+    ranked = spark.sparkContext.broadcast(_ranked_tokens(texts, len(rows), 1))
+    for r in texts.mapInArrow(_first_parts(1, percent, ranked), "token bigint, id bigint").collect():
+        parts[r.id].add(r.token)
+    return parts
+
+
+@pytest.mark.parametrize("percent", [50, 60, 80, 95])
+def test_sets_just_alike_enough_share_a_part(spark, percent):
+    rng = random.Random(percent)
+    rows = []
+    for size in [*range(1, 40), *range(40, 1200, 23)]:
+        for larger in {size, min(size + 1, 100 * size // percent), 100 * size // percent}:
+            shared = -(-percent * (size + larger) // (100 + percent))  # the least that two alike sets have in common
+            if shared <= size and larger + size > 2 * shared:
+                common = [f"w{k}" for k in rng.sample(range(3000), shared)]
+                for n in (size, larger):
+                    rows.append((len(rows), " ".join(common + [f"own{len(rows)}x{k}" for k in range(n - shared)])))
+    parts = first_parts(spark, rows, percent)
+    assert len(rows) > 200 and all(parts[i] & parts[i + 1] for i in range(0, len(rows), 2))
+
+
+def test_texts_of_one_vocabulary_share_few_parts(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{k}" for k in rng.sample(range(10000), 300))) for i in range(300)]  # each word is in 9 texts
+    held = Counter(token for own in first_parts(spark, rows, 80).values() for token in own)
+    assert sum(n for n in held.values() if n > 1) < 0.05 * sum(held.values())

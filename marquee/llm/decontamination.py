@@ -31,7 +31,7 @@ WHOLE = 2 * PASSAGE      # words up to which an item is searched as one passage
 BLOCK_ITEMS = 256        # items, or passages of long items, that share a latent space, on average
 EXTRA_RANK = 32          # dimensions beyond one for each of them
 ITEM_WEIGHT = 1000       # weight of an item over that of all passages; at most a thousandth of its square norm is lost
-BLOCK_PASSAGES = 512     # passages multiplied at once, which bounds the memory of a task
+BLOCK_PASSAGES = 128     # passages multiplied at once; so few stay in the processor's cache
 MIN_WORDS = 8            # shorter items say too little to be recognised
 MIN_COSINE = 0.4
 SURE, LIKELY = 0.8, 0.6  # share of the item in common order: enough alone, or with the answer
@@ -127,57 +127,49 @@ def _passages(words: Words, vocabulary: np.ndarray, idf: np.ndarray) -> Passages
     return Passages(row, start, end, norm, own[own >= 0], known[np.concatenate([[0], np.cumsum(size)])])
 
 
-def _summed(texts: DataFrame, items: Items, idf: np.ndarray, matrix: np.ndarray, size: int, finish) -> np.ndarray:
-    """Sum of ``finish(passages, a, b, unit passages x matrix)`` over all texts, added up in a tree of tasks.
-
-    The last value is the number of passages.
-    """
-    sent = texts.sparkSession.sparkContext.broadcast((items.vocabulary, idf, matrix * idf[:, None]))
+def _spread(texts: DataFrame, items: Items, idf: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, int]:
+    """``A.T @ A @ start`` for the unit passages ``A`` of all texts, added up in a tree of tasks, and their number."""
+    sent = texts.sparkSession.sparkContext.broadcast((items.vocabulary, idf, start * idf[:, None]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, weighted = sent.value
-        total = None
+        total, count = np.zeros(weighted.shape, dtype=np.float32), 0
         for batch in batches:
             found = _passages(hash_words(batch.column(1)), vocabulary, weights)
+            count += len(found.row)
             for a in range(0, len(found.row), BLOCK_PASSAGES):
                 b = min(a + BLOCK_PASSAGES, len(found.row))
-                part = np.append(finish(found, a, b, found.times(weighted, a, b) / found.norm[a:b, None]), b - a)
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
+                at = found.first[a:b + 1]
+                terms = found.terms[at[0]:at[-1]]
+                order = np.argsort(terms, kind="stable")
+                own, first = np.unique(terms[order], return_index=True)
+                product = found.times(weighted, a, b) / found.norm[a:b, None] ** 2
+                total[own] += np.add.reduceat(product[np.repeat(np.arange(b - a), np.diff(at))[order]], first, axis=0)
+        if count:
+            part = np.append(total * weights[:, None], np.float32(count)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
 
     parts = texts.mapInArrow(run, "part binary").rdd.map(lambda r: np.frombuffer(r["part"], dtype=np.float32))
     none = np.zeros(1, dtype=np.float32)
-    return np.zeros(size + 1) + parts.treeAggregate(none, np.add, np.add, depth=3)
+    total = np.zeros(start.size + 1) + parts.treeAggregate(none, np.add, np.add, depth=3)
+    return total[:-1].reshape(start.shape), int(total[-1])
 
 
 def latent_space(texts: DataFrame, items: Items, idf: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Right singular vectors (terms x rank) of the TF-IDF matrix of the unit passages of ``texts``.
 
-    ``rows`` are the items' own unit vectors; each outweighs all passages together.
+    ``rows`` are the items' own unit vectors; each outweighs all passages together. They
+    take part as they are, so random directions are needed for the passages only, and
+    one pass over the texts gives both the passages' directions and their weights.
     """
-    rank = min(len(idf), len(rows) + EXTRA_RANK)
-    start = np.random.default_rng(3).normal(size=(len(idf), rank)).astype(np.float32)
-
-    def back(found: Passages, a: int, b: int, product: np.ndarray) -> np.ndarray:
-        at = found.first[a:b + 1]
-        terms = found.terms[at[0]:at[-1]]
-        order = np.argsort(terms, kind="stable")
-        own, first = np.unique(terms[order], return_index=True)
-        out = np.zeros((len(idf), rank), dtype=np.float32)
-        product = product / found.norm[a:b, None]
-        out[own] = np.add.reduceat(product[np.repeat(np.arange(b - a), np.diff(at))[order]], first, axis=0)
-        return (out * idf[:, None]).ravel()
-
-    total = _summed(texts, items, idf, start, start.size, back)
-    weight = ITEM_WEIGHT * max(total[-1], 1)
-    spread = total[:-1].reshape(-1, rank) + weight * (rows.T @ (rows @ start))
-    basis = np.linalg.qr(spread)[0].astype(np.float32)
-    small = rows @ basis
-    total = _summed(texts, items, idf, basis, rank * rank, lambda found, a, b, y: (y.T @ y).ravel())
-    inner = total[:-1].reshape(rank, rank) + weight * (small.T @ small)
-    values, turn = np.linalg.eigh(inner)
-    return basis @ turn[:, values > values[-1] * 1e-12].astype(np.float32)
+    start = np.random.default_rng(3).normal(size=(len(idf), min(len(idf), EXTRA_RANK))).astype(np.float32)
+    spread, count = _spread(texts, items, idf, start)
+    values, turn = np.linalg.eigh(start.T @ spread)
+    sure = values > max(values[-1], 0) * 1e-6
+    passages = spread @ turn[:, sure] / values[sure] ** 0.5  # times its transpose, nearly A.T @ A
+    weight = ITEM_WEIGHT * max(count, 1)
+    space, values, _ = np.linalg.svd(np.hstack([weight ** 0.5 * rows.T, passages]), full_matrices=False)
+    return space[:, values > values[0] * 1e-6].astype(np.float32)
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -211,10 +203,12 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
     rows *= idf
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     space = latent_space(texts, items, idf, rows)
-    sent = texts.sparkSession.sparkContext.broadcast((idf, space * idf[:, None], (rows @ space).T, first, items))
+    # Each word's share in the cosine with each item, both seen in the latent space.
+    shares = (space * idf[:, None]) @ (rows @ space).T
+    sent = texts.sparkSession.sparkContext.broadcast((idf, shares, first, items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, weighted, targets, first, known = sent.value
+        weights, shares, first, known = sent.value
         for batch in batches:
             ids = batch.column(0)
             words = hash_words(batch.column(1))
@@ -222,8 +216,9 @@ def _leaks(texts: DataFrame, items: Items) -> DataFrame:
             found = []
             for a in range(0, len(near.row), BLOCK_PASSAGES):
                 b = min(a + BLOCK_PASSAGES, len(near.row))
-                cosines = near.times(weighted, a, b) @ targets / near.norm[a:b, None]
-                cosines = np.maximum.reduceat(cosines, first, axis=1)
+                cosines = near.times(shares, a, b) / near.norm[a:b, None]
+                if len(first) < cosines.shape[1]:
+                    cosines = np.maximum.reduceat(cosines, first, axis=1)
                 for p, i in np.argwhere(cosines >= MIN_COSINE):
                     item, answer, row = known.words[i], known.answers[i], near.row[a + p]
                     text = words.hashes[max(words.first[row], near.start[a + p] - len(item)):

@@ -86,6 +86,27 @@ def test_items_keep_their_norm_however_heavy_the_passages(spark):
         assert np.linalg.norm(rows @ space, axis=1).min() > 0.99
 
 
+def test_latent_space_reads_the_texts_once_and_has_their_main_direction(spark):
+    rng, read = random.Random(8), spark.sparkContext.accumulator(0)
+    texts = [" ".join(f"t{k}" for k in rng.sample(range(400), 30)) for _ in range(12)]
+    items = _items([(i, text, None) for i, text in enumerate(texts)])
+    rows = np.stack([np.isin(items.vocabulary, w) for w in items.words]).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    common = " ".join(texts[0].split()[:5])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, common) for i in range(100)], "id bigint, text string").mapInArrow(
+        counted, "id bigint, text string")
+    space = latent_space(docs, items, np.ones(len(items.vocabulary), dtype=np.float32), rows)
+    main = np.isin(items.vocabulary, items.words[0][:5]) / 5 ** 0.5
+    assert read.value == 100
+    assert np.linalg.norm(main @ space) > 0.99 and np.allclose(space.T @ space, np.eye(space.shape[1]), atol=1e-4)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     of = lambda s: pd.Series(list(map(ord, s))).to_numpy()
     assert common_words(of("abcbdab"), of("bdcaba")) == 4
